@@ -106,7 +106,16 @@ def load_forest(fraud_model: DataFrame, forest_node: DataFrame, *, model_name: s
         model_id=r["model_id"], features=list(r["features"]), positive_weight=float(r["positive_weight"]),
         threshold=r["threshold"], model_name=r["model_name"],
     )
-    for t in nodes.dropDuplicates(["tree_id", "node_id"]).toArrow().to_pylist():
+    return add_nodes(forest, nodes)
+
+
+def add_nodes(forest: Forest, nodes: DataFrame, max_trees: int | None = None) -> Forest:
+    """Fill ``forest`` with the rows of a one-model node table (copies of a
+    node are kept once); ``max_trees`` keeps only trees below that id."""
+    if max_trees is not None:
+        nodes = nodes.where(F.col("tree_id") < max_trees)
+    cols = nodes.select(*NODE_COLUMNS[1:8]).dropDuplicates(["tree_id", "node_id"])
+    for t in cols.toArrow().to_pylist():
         forest.trees.setdefault(t["tree_id"], {})[t["node_id"]] = Node(
             t["node_id"], t["feature"], t["split_value"], t["left_child"], t["right_child"], t["prob_fraud"]
         )
@@ -251,15 +260,15 @@ def score_with_forest(df: DataFrame, forest: Forest, trees_kept: int | None = No
     k = forest.n_trees if trees_kept is None else int(trees_kept)
     t = forest.decision_threshold() if threshold is None else threshold
     scored = with_tree_probabilities(df, forest, TREE_PROBS)
-    q = prefix_mean(TREE_PROBS, k)
-    p1 = correct_prior(F.col("q"), forest.positive_weight)
-    out = (
-        scored.withColumn("q", q)
-        .withColumn("p1", p1)
-        .withColumn("p0", F.lit(1.0) - F.col("p1"))
-        .withColumn("predict", F.when(F.col("p1") >= F.lit(float(t)), F.lit(1)).otherwise(F.lit(0)))
+    keep = [c for c in scored.columns if keep_tree_probs or c != TREE_PROBS]
+    with_q = scored.withColumn("q", prefix_mean(TREE_PROBS, k))
+    with_p1 = with_q.withColumn("p1", correct_prior(F.col("q"), forest.positive_weight))
+    return with_p1.select(
+        *keep, "q",
+        (F.lit(1.0) - F.col("p1")).alias("p0"),
+        "p1",
+        F.when(F.col("p1") >= F.lit(float(t)), F.lit(1)).otherwise(F.lit(0)).alias("predict"),
     )
-    return out if keep_tree_probs else out.drop(TREE_PROBS)
 
 
 def leaf_index(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:

@@ -133,18 +133,21 @@ def prepare_scoring_rows(
     id_cols: Sequence[str] = ID_COLS,
     passthrough: Sequence[str] = ("received_at", "device_info"),
     features: Sequence[str] | None = None,
+    with_row_id: bool = True,
 ) -> DataFrame:
     """Clean rows for scoring: cast and fill, never drop or merge a row.
 
     The label, when present, is parsed but may stay null.  ``features`` limits
     filling to the model's predictors; by default every non-id,
-    non-passthrough column is one.
+    non-passthrough column is one.  Streams take ``with_row_id=False``:
+    a position-based id is not defined on an unbounded input.
     """
     passthrough = [c for c in passthrough if c in raw.columns]
     cast = cast_numeric(raw, label_col, id_cols, passthrough)
     if features is None:
         features = feature_columns(cast.columns, label_col, id_cols, passthrough)
-    return add_row_id(fill_features(cast, features))
+    filled = fill_features(cast, features)
+    return add_row_id(filled) if with_row_id else filled
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
