@@ -145,12 +145,24 @@ def correct_prior(q: Column, positive_weight: Column | float) -> Column:
     return F.when(q <= F.lit(0.0), F.lit(0.0)).otherwise(q / (q + w * (F.lit(1.0) - q)))
 
 
+def walk_features(forest: Forest) -> list[str]:
+    """Columns the walk reads: the model's features, then any other feature
+    its nodes test."""
+    extra = sorted({n.feature for t in forest.trees.values() for n in t.values()
+                    if n.left >= 0 and n.feature is not None} - set(forest.features))
+    return [*forest.features, *extra]
+
+
 def _forest_arrays(forest: Forest) -> dict:
-    """Flatten the forest into NumPy arrays indexed by a global node position."""
+    """Flatten the forest into NumPy arrays indexed by a global node position.
+
+    A split whose feature or value is missing compares as not true, so the
+    row goes right, as a SQL ``CASE WHEN value <= split`` would.
+    """
     import numpy as np
 
-    feature_pos = {f: i for i, f in enumerate(forest.features)}
-    feat, thr, left, right, prob, node_id, roots = [], [], [], [], [], [], []
+    feature_pos = {f: i for i, f in enumerate(walk_features(forest))}
+    leaf, feat, thr, left, right, prob, node_id, roots = [], [], [], [], [], [], [], []
     for t in forest.tree_ids:
         tree = forest.trees[t]
         base = len(feat)
@@ -158,14 +170,17 @@ def _forest_arrays(forest: Forest) -> dict:
         roots.append(pos[0])
         for nid in sorted(tree):
             n = tree[nid]
-            leaf = n.left < 0
-            feat.append(-1 if leaf else feature_pos[n.feature])
-            thr.append(0.0 if leaf else float(n.split_value))
-            left.append(pos[nid] if leaf else pos[n.left])
-            right.append(pos[nid] if leaf else pos[n.right])
+            is_leaf = n.left < 0
+            unknown = is_leaf or n.feature is None or n.split_value is None
+            leaf.append(is_leaf)
+            feat.append(0 if unknown else feature_pos[n.feature])
+            thr.append(float("nan") if unknown else float(n.split_value))
+            left.append(pos[nid] if is_leaf else pos[n.left])
+            right.append(pos[nid] if is_leaf else pos[n.right])
             prob.append(float(n.prob))
             node_id.append(nid)
     return {
+        "leaf": np.asarray(leaf, dtype=bool),
         "feat": np.asarray(feat, dtype=np.int64), "thr": np.asarray(thr, dtype=np.float64),
         "left": np.asarray(left, dtype=np.int64), "right": np.asarray(right, dtype=np.int64),
         "prob": np.asarray(prob, dtype=np.float64), "node_id": np.asarray(node_id, dtype=np.int32),
@@ -182,7 +197,8 @@ def walk_forest(arrays: dict, x):
     """
     import numpy as np
 
-    feat, thr, left, right = arrays["feat"], arrays["thr"], arrays["left"], arrays["right"]
+    leaf, feat, thr = arrays["leaf"], arrays["feat"], arrays["thr"]
+    left, right = arrays["left"], arrays["right"]
     n = x.shape[0]
     out = np.empty((n, len(arrays["roots"])), dtype=np.int64)
     all_rows = np.arange(n)
@@ -190,13 +206,11 @@ def walk_forest(arrays: dict, x):
         idx = np.full(n, root, dtype=np.int64)
         active = all_rows
         while active.size:
-            f = feat[idx[active]]
-            inner = f >= 0
-            active = active[inner]
+            active = active[~leaf[idx[active]]]
             if not active.size:
                 break
             cur = idx[active]
-            go_left = x[active, f[inner]] <= thr[cur]
+            go_left = x[active, feat[cur]] <= thr[cur]
             idx[active] = np.where(go_left, left[cur], right[cur])
         out[:, j] = idx
     return out
@@ -218,12 +232,12 @@ def with_tree_probabilities(df: DataFrame, forest: Forest, name: str = TREE_PROB
     """
     import pyarrow as pa
 
-    missing = [f for f in forest.features if f not in df.columns]
+    features = walk_features(forest)
+    missing = [f for f in features if f not in df.columns]
     if missing:
         raise ValueError(f"model {forest.model_id} needs features missing from the input: {missing}")
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(_forest_arrays(forest))
-    features = list(forest.features)
     out_schema = StructType(list(df.schema.fields)).add(name, ArrayType(DoubleType(), False))
     if leaves:
         out_schema = out_schema.add(leaves, ArrayType(IntegerType(), False))
@@ -274,7 +288,7 @@ def score_with_forest(df: DataFrame, forest: Forest, trees_kept: int | None = No
 def leaf_index(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
     """One row per input row and tree: ``keep`` columns, ``tree_id``, the
     leaf's ``node_id`` and its ``prob_fraud``."""
-    walked = with_tree_probabilities(df.select(*keep, *forest.features), forest, TREE_PROBS, "_leaves")
+    walked = with_tree_probabilities(df.select(*keep, *walk_features(forest)), forest, TREE_PROBS, "_leaves")
     tree_ids = F.array(*[F.lit(t) for t in forest.tree_ids])
     return walked.select(
         *keep,
@@ -287,7 +301,7 @@ def prefix_scores(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFra
     """One row per input row and prefix length ``k`` (1..trees): ``keep``
     columns, ``k`` and ``score`` = mean leaf probability of trees 0..k-1."""
     n = forest.n_trees
-    probs = with_tree_probabilities(df.select(*keep, *forest.features), forest, TREE_PROBS)
+    probs = with_tree_probabilities(df.select(*keep, *walk_features(forest)), forest, TREE_PROBS)
     scores = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: prefix_mean(F.col(TREE_PROBS), k))
     return probs.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
         *keep, (F.col("pos") + 1).cast("int").alias("k"), "score"

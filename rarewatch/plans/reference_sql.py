@@ -33,7 +33,9 @@ def _label(x: str) -> str:
 
 
 def _fill(x: str) -> str:
-    return f"(CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE {x} END)"
+    # DuckDB's isnan misses NaNs with a non-default payload; their text is still 'nan'.
+    return (f"(CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) OR lower(CAST({x} AS VARCHAR)) LIKE '%nan%' "
+            f"THEN 0.0 ELSE {x} END)")
 
 
 _RAW_LIST = ", ".join(_RAW_FEATURES)
@@ -340,3 +342,194 @@ SELECT model_id, CAST(count(*) AS BIGINT) AS trees, CAST(min(depth) AS INTEGER)
        avg(depth) AS mean_depth, CAST(max(depth) AS INTEGER) AS max_depth,
        CAST(min(leaves) AS BIGINT) AS min_leaves, avg(leaves) AS mean_leaves, CAST(max(leaves) AS BIGINT) AS max_leaves
 FROM per_tree GROUP BY model_id"""
+
+
+# ---------------------------------------------------------------------------
+# Forest walks: every (row, tree) pair descends from node 0, going to
+# left_child when the row's cleaned feature value is at most split_value,
+# until left_child is -1.  Rows are unpivoted to (row, feature, value) so
+# the split feature is found by name.
+
+_FEED_FEATURES = [*_RAW_FEATURES, "Amount"]
+_UNPIVOT_LIST = ", ".join(_FEED_FEATURES)
+
+
+def _walk(rows: str, nodes: str) -> str:
+    """CTEs ``long_rows`` and ``leaves(rn, model_id, tree_id, node_id,
+    prob_fraud)`` for rows ``rows`` (with a row number ``rn``) and a node
+    CTE ``nodes`` (with ``model_id``)."""
+    return f"""long_rows AS (
+  UNPIVOT (SELECT rn, {_UNPIVOT_LIST} FROM {rows}) ON {_UNPIVOT_LIST} INTO NAME feature VALUE value),
+walk(rn, model_id, tree_id, node_id) AS (
+  SELECT r.rn, t.model_id, t.tree_id, 0
+  FROM (SELECT rn FROM {rows}) r, (SELECT DISTINCT model_id, tree_id FROM {nodes}) t
+  UNION ALL
+  SELECT w.rn, w.model_id, w.tree_id,
+         CASE WHEN v.value <= n.split_value THEN n.left_child ELSE n.right_child END
+  FROM walk w
+  JOIN {nodes} n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+                AND n.left_child >= 0
+  LEFT JOIN long_rows v ON v.rn = w.rn AND v.feature = n.feature),
+leaves AS (
+  SELECT w.rn, w.model_id, w.tree_id, w.node_id, n.prob_fraud
+  FROM walk w JOIN {nodes} n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.left_child < 0)"""
+
+
+_NODES_CTE = """all_nodes AS (
+  SELECT DISTINCT model_id, tree_id, node_id, feature, split_value, left_child, right_child, prob_fraud
+  FROM forest_node),
+flagship AS (
+  SELECT model_id, positive_weight,
+         CASE WHEN threshold IS NULL OR isnan(threshold) THEN 0.5 ELSE threshold END AS threshold
+  FROM fraud_model WHERE model_name = 'drf_full'),
+nodes AS (SELECT * FROM all_nodes WHERE model_id = (SELECT model_id FROM flagship))"""
+
+_FEED_CTE = f"""feed_rows AS (
+  SELECT row_number() OVER () AS rn, txn_id, card_id, merchant_id, {_FILLED_LIST},
+         {_fill(_num('Amount'))} AS Amount, {_label('Class')} AS Class, received_at, device_info
+  FROM score_feed)"""
+
+
+def _prior(q: str, w: str) -> str:
+    return f"(CASE WHEN {q} <= 0 THEN 0.0 ELSE {q} / ({q} + {w} * (1 - {q})) END)"
+
+
+_FEED_SCORED_CTE = f"""{_NODES_CTE},
+{_FEED_CTE},
+{_walk('feed_rows', 'nodes')},
+q AS (SELECT rn, sum(prob_fraud) / count(*) AS q FROM leaves GROUP BY rn),
+feed_scored AS (
+  SELECT f.*, q.q, {_prior('q.q', 'm.positive_weight')} AS p1, m.threshold
+  FROM feed_rows f JOIN q ON q.rn = f.rn, flagship m)"""
+
+CORRECT_PRIOR_SQL = f"WITH RECURSIVE {_FEED_SCORED_CTE} SELECT txn_id, q, p1 FROM feed_scored"
+
+SCORE_STREAM_JOB_SQL = f"""WITH RECURSIVE {_FEED_SCORED_CTE}
+SELECT txn_id, card_id, merchant_id, {_UNPIVOT_LIST}, Class, received_at, device_info,
+       1 - p1 AS p0, p1, CASE WHEN p1 >= threshold THEN 1 ELSE 0 END AS predict
+FROM feed_scored"""
+
+ALERT_STREAM_HOURLY_SQL = f"""WITH RECURSIVE {_FEED_SCORED_CTE}
+SELECT date_trunc('hour', received_at) AS hour, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE p1 >= threshold) AS BIGINT) AS flagged,
+       CAST(count(DISTINCT txn_id) AS BIGINT) AS distinct_txn
+FROM feed_scored GROUP BY 1"""
+
+FEED_LABEL_METRICS_SQL = f"""WITH RECURSIVE {_FEED_SCORED_CTE},
+labelled AS (
+  SELECT txn_id, min(Class) AS Class, max(p1) AS p1, max(CASE WHEN p1 >= threshold THEN 1 ELSE 0 END) AS predict
+  FROM feed_scored WHERE Class IN (0, 1) GROUP BY txn_id HAVING min(Class) = max(Class)),
+c AS (
+  SELECT CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(*) FILTER (WHERE Class = 1 AND predict = 1) AS BIGINT) AS tp,
+         CAST(count(*) FILTER (WHERE Class = 0 AND predict = 0) AS BIGINT) AS tn,
+         CAST(count(*) FILTER (WHERE Class = 0 AND predict = 1) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE Class = 1 AND predict = 0) AS BIGINT) AS fn FROM labelled),
+sc AS (SELECT p1, count(*) FILTER (WHERE Class = 1) AS a, count(*) FILTER (WHERE Class = 0) AS b
+       FROM labelled GROUP BY p1),
+run AS (SELECT a, b, sum(a) OVER (ORDER BY p1 DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+               sum(a) OVER () AS P, sum(b) OVER () AS N FROM sc),
+auc AS (SELECT CASE WHEN min(P) > 0 AND min(N) > 0 THEN sum(b * (2.0 * tp - a)) / (2.0 * min(P) * min(N)) END AS roc_auc
+        FROM run)
+SELECT c.*, {_rates()}, auc.roc_auc FROM c, auc"""
+
+_PREPARED_SCORED_CTE = f"""{_PREPARED_CTE},
+{_NODES_CTE},
+prepared_rows AS (SELECT row_number() OVER () AS rn, * FROM split_rows)"""
+
+LEAF_INDEX_SQL = f"""WITH RECURSIVE {_PREPARED_SCORED_CTE},
+valid_rows AS (SELECT * FROM prepared_rows WHERE split = 'valid'),
+{_walk('valid_rows', 'nodes')}
+SELECT r.txn_id, r.Class, CAST(l.tree_id AS INTEGER) AS tree_id, CAST(l.node_id AS INTEGER) AS node_id, l.prob_fraud
+FROM leaves l JOIN valid_rows r ON r.rn = l.rn"""
+
+SCORE_ALL_MODELS_SQL = f"""WITH RECURSIVE {_PREPARED_SCORED_CTE},
+{_walk('prepared_rows', 'all_nodes')},
+q AS (SELECT rn, model_id, sum(prob_fraud) / count(*) AS q FROM leaves GROUP BY rn, model_id),
+m AS (SELECT model_id, positive_weight,
+             CASE WHEN threshold IS NULL OR isnan(threshold) THEN 0.5 ELSE threshold END AS threshold FROM fraud_model)
+SELECT r.txn_id, r.Class, r.split, q.model_id, {_prior('q.q', 'm.positive_weight')} AS p1,
+       CASE WHEN {_prior('q.q', 'm.positive_weight')} >= m.threshold THEN 1 ELSE 0 END AS predict
+FROM q JOIN prepared_rows r ON r.rn = q.rn JOIN m ON m.model_id = q.model_id"""
+
+_PREFIX_CTE = f"""{_PREPARED_SCORED_CTE},
+valid_rows AS (SELECT * FROM prepared_rows WHERE split = 'valid'),
+{_walk('valid_rows', 'nodes')},
+prefix AS (
+  SELECT l.rn, CAST(l.tree_id + 1 AS INTEGER) AS k,
+         sum(l.prob_fraud) OVER (PARTITION BY l.rn ORDER BY l.tree_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           / (l.tree_id + 1) AS score
+  FROM leaves l),
+pc AS (SELECT p.k, p.score, count(*) FILTER (WHERE r.Class = 1) AS a, count(*) FILTER (WHERE r.Class = 0) AS b
+       FROM prefix p JOIN valid_rows r ON r.rn = p.rn GROUP BY p.k, p.score),
+prun AS (SELECT k, a, b,
+                sum(a) OVER (PARTITION BY k ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+                sum(a) OVER (PARTITION BY k) AS P, sum(b) OVER (PARTITION BY k) AS N FROM pc),
+prefix_auc AS (
+  SELECT k, CAST(min(P) + min(N) AS BIGINT) AS rows,
+         CASE WHEN min(P) > 0 AND min(N) > 0 THEN sum(b * (2.0 * tp - a)) / (2.0 * min(P) * min(N)) END AS roc_auc
+  FROM prun GROUP BY k),
+m5 AS (SELECT k, roc_auc,
+              CASE WHEN k >= 5 THEN avg(roc_auc) OVER (ORDER BY k ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) END AS m
+       FROM prefix_auc),
+m6 AS (SELECT k, roc_auc, m, lag(m, 5) OVER (ORDER BY k) AS m_base,
+              max(m) OVER (ORDER BY k ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS m_recent FROM m5),
+stop AS (SELECT coalesce(min(k) FILTER (WHERE k >= 10 AND m_base IS NOT NULL AND m_recent - m_base <= 0.001 * m_base),
+                         (SELECT count(DISTINCT tree_id) FROM nodes)) AS trees_kept FROM m6)"""
+
+TREE_PREFIX_AUC_SQL = f"WITH RECURSIVE {_PREFIX_CTE} SELECT k, rows, roc_auc FROM prefix_auc"
+
+EARLY_STOP_TREES_SQL = f"""WITH RECURSIVE {_PREFIX_CTE}
+SELECT (SELECT model_id FROM flagship) AS model_id, CAST(s.trees_kept AS INTEGER) AS trees_kept, p.roc_auc AS auc_kept
+FROM stop s LEFT JOIN prefix_auc p ON p.k = s.trees_kept"""
+
+PREFIX_FOREST_SCORES_SQL = f"""WITH RECURSIVE {_PREFIX_CTE},
+test_rows AS (SELECT * FROM prepared_rows WHERE split = 'test'),
+test_long AS (
+  UNPIVOT (SELECT rn, {_UNPIVOT_LIST} FROM test_rows) ON {_UNPIVOT_LIST} INTO NAME feature VALUE value),
+twalk(rn, tree_id, node_id) AS (
+  SELECT r.rn, t.tree_id, 0 FROM (SELECT rn FROM test_rows) r,
+       (SELECT DISTINCT tree_id FROM nodes WHERE tree_id < (SELECT trees_kept FROM stop)) t
+  UNION ALL
+  SELECT w.rn, w.tree_id, CASE WHEN v.value <= n.split_value THEN n.left_child ELSE n.right_child END
+  FROM twalk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.left_child >= 0
+  LEFT JOIN test_long v ON v.rn = w.rn AND v.feature = n.feature),
+tq AS (SELECT w.rn, sum(n.prob_fraud) / count(*) AS q
+       FROM twalk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id WHERE n.left_child < 0
+       GROUP BY w.rn)
+SELECT r.txn_id, r.Class, tq.q, {_prior('tq.q', '(SELECT positive_weight FROM flagship)')} AS p1
+FROM tq JOIN test_rows r ON r.rn = tq.rn"""
+
+EVALUATE_SAVED_MODEL_SQL = f"""WITH RECURSIVE {_PREPARED_SCORED_CTE},
+{_walk('prepared_rows', 'nodes')},
+q AS (SELECT rn, sum(prob_fraud) / count(*) AS q FROM leaves GROUP BY rn),
+scored AS (SELECT r.txn_id, r.Class, r.split, {_prior('q.q', 'f.positive_weight')} AS p1, f.threshold
+           FROM q JOIN prepared_rows r ON r.rn = q.rn, flagship f),
+vc AS (SELECT p1, count(*) FILTER (WHERE Class = 1) AS a, count(*) FILTER (WHERE Class = 0) AS b
+       FROM scored WHERE split = 'valid' GROUP BY p1),
+vr AS (SELECT p1, sum(a) OVER w AS tp, sum(b) OVER w AS fp, sum(a) OVER () AS P, sum(b) OVER () AS N FROM vc
+       WINDOW w AS (ORDER BY p1 DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+tuned AS (SELECT coalesce((
+  SELECT p1 FROM vr WHERE P > 0 AND N > 0
+  ORDER BY CASE WHEN 2 * tp + fp + (P - tp) > 0 THEN 2.0 * tp / (2 * tp + fp + (P - tp)) ELSE 0.0 END DESC, p1 DESC
+  LIMIT 1), 0.5) AS t)
+SELECT txn_id, Class, 1 - p1 AS p0, p1, CASE WHEN p1 >= threshold THEN 1 ELSE 0 END AS predict,
+       CASE WHEN p1 >= (SELECT t FROM tuned) THEN 1 ELSE 0 END AS predict_tuned
+FROM scored WHERE split = 'test'"""
+
+REQUIRE_LABEL_SQL = """SELECT table_name, bool_or(column_name = 'Class') AS has_label, CAST(count(*) AS INTEGER) AS n_columns
+FROM information_schema.columns WHERE table_name IN ('card_txn', 'score_feed') GROUP BY table_name"""
+
+SELECT_FEATURES_SQL = """SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name AS feature
+FROM information_schema.columns
+WHERE table_name = 'card_txn' AND column_name NOT IN ('Class', 'txn_id', 'card_id', 'merchant_id')"""
+
+SCORE_FEED_MODEL_CHECK_SQL = """WITH cols AS (
+  SELECT list(column_name) AS c FROM information_schema.columns WHERE table_name = 'score_feed')
+SELECT model_id,
+       list_sort(list_filter(features, lambda x: NOT list_contains(cols.c, x))) AS missing,
+       list_sort(list_filter(cols.c, lambda x: NOT list_contains(features, x) AND x <> 'Class')) AS extra
+FROM fraud_model, cols"""
+
+SCORED_CSV_ROUNDTRIP_SQL = DEDUP_ROWS_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from rarewatch.plans import evaluation, forests, preparation
+from rarewatch.plans import evaluation, forests, preparation, scoring, streams
 from rarewatch.plans import reference_sql as ref
 from tests.oracle import assert_same_rows
 
@@ -51,3 +51,33 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+WALK_CASES = {
+    "correct_prior": (forests.correct_prior, ref.CORRECT_PRIOR_SQL),
+    "leaf_index": (forests.leaf_index, ref.LEAF_INDEX_SQL),
+    "score_all_models": (forests.score_all_models, ref.SCORE_ALL_MODELS_SQL),
+    "tree_prefix_auc": (forests.tree_prefix_auc, ref.TREE_PREFIX_AUC_SQL),
+    "early_stop_trees": (forests.early_stop_trees, ref.EARLY_STOP_TREES_SQL),
+    "prefix_forest_scores": (forests.prefix_forest_scores, ref.PREFIX_FOREST_SCORES_SQL),
+    "evaluate_saved_model": (scoring.evaluate_saved_model, ref.EVALUATE_SAVED_MODEL_SQL),
+    "feed_label_metrics": (scoring.feed_label_metrics, ref.FEED_LABEL_METRICS_SQL),
+    "score_stream_job": (streams.score_stream_job, ref.SCORE_STREAM_JOB_SQL),
+    "alert_stream_hourly": (streams.alert_stream_hourly, ref.ALERT_STREAM_HOURLY_SQL),
+    "require_label": (preparation.require_label, ref.REQUIRE_LABEL_SQL),
+    "select_features": (preparation.select_features, ref.SELECT_FEATURES_SQL),
+    "score_feed_model_check": (forests.score_feed_model_check, ref.SCORE_FEED_MODEL_CHECK_SQL),
+    "scored_csv_roundtrip": (preparation.scored_csv_roundtrip, ref.SCORED_CSV_ROUNDTRIP_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WALK_CASES))
+def test_forest_walks_match_reference_sql(spark, sf001, name):
+    query, sql = WALK_CASES[name]
+    assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", sorted(WALK_CASES))
+def test_forest_walks_match_reference_sql_on_odd_rows(spark, odd_dir, name):
+    query, sql = WALK_CASES[name]
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
