@@ -66,11 +66,11 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
     df, g = _groups(df, group_cols)
     counts = score_counts(df, g, score, label)
     fractions = [i / ranges for i in range(1, ranges)]
-    edges = counts.groupBy(*g).agg(
-        F.percentile_approx("threshold", fractions, accuracy).alias("edges"),
-        F.sum("a").alias("P"),
-        F.sum("b").alias("N"),
+    cut = (
+        F.percentile_approx("threshold", fractions, accuracy)
+        if fractions else F.array().cast("array<double>")
     )
+    edges = counts.groupBy(*g).agg(cut.alias("edges"), F.sum("a").alias("P"), F.sum("b").alias("N"))
     bucketed = counts.join(F.broadcast(edges), on=g, how="inner").withColumn(
         "range_id", F.size(F.filter("edges", lambda e: e < F.col("threshold")))
     ).drop("edges")
@@ -224,7 +224,8 @@ def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = (), score: str = "
     df, g = _groups(df, group_cols)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
     fractions = [i / bins for i in range(1, bins)]
-    edges = rows.groupBy(*g).agg(F.percentile_approx(score, fractions, accuracy).alias("edges"))
+    cut = F.percentile_approx(score, fractions, accuracy) if fractions else F.array().cast("array<double>")
+    edges = rows.groupBy(*g).agg(cut.alias("edges"))
     binned = rows.join(F.broadcast(edges), on=g, how="inner").select(
         *g, F.size(F.filter("edges", lambda e: e < F.col(score))).alias("bin"), label
     )
