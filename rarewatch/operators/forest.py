@@ -288,7 +288,8 @@ def score_with_forest(df: DataFrame, forest: Forest, trees_kept: int | None = No
 def leaf_index(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
     """One row per input row and tree: ``keep`` columns, ``tree_id``, the
     leaf's ``node_id`` and its ``prob_fraud``."""
-    walked = with_tree_probabilities(df.select(*keep, *walk_features(forest)), forest, TREE_PROBS, "_leaves")
+    needed = [*keep, *[f for f in walk_features(forest) if f not in keep]]
+    walked = with_tree_probabilities(df.select(*needed), forest, TREE_PROBS, "_leaves")
     tree_ids = F.array(*[F.lit(t) for t in forest.tree_ids])
     return walked.select(
         *keep,
@@ -301,7 +302,8 @@ def prefix_scores(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFra
     """One row per input row and prefix length ``k`` (1..trees): ``keep``
     columns, ``k`` and ``score`` = mean leaf probability of trees 0..k-1."""
     n = forest.n_trees
-    probs = with_tree_probabilities(df.select(*keep, *walk_features(forest)), forest, TREE_PROBS)
+    needed = [*keep, *[f for f in walk_features(forest) if f not in keep]]
+    probs = with_tree_probabilities(df.select(*needed), forest, TREE_PROBS)
     scores = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: prefix_mean(F.col(TREE_PROBS), k))
     return probs.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
         *keep, (F.col("pos") + 1).cast("int").alias("k"), "score"
