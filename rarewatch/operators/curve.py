@@ -44,13 +44,18 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
                  label: str = "Class") -> DataFrame:
     """One row per group and distinct score: ``a`` positives, ``b`` negatives.
 
-    Rows with a null score or a label other than 0/1 do not count.
+    Rows with a null score or a label other than 0/1 do not count.  Null
+    scores are dropped after the aggregation (a group with no counted row),
+    so the score expression is never copied into a pushed-down filter and
+    an expensive score (a forest) is evaluated once per row.
     """
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-    return rows.groupBy(*group_cols, F.col(score).alias("threshold")).agg(
-        F.count_if(F.col(label) == 1).alias("a"),
-        F.count_if(F.col(label) == 0).alias("b"),
+    s, y = F.col(score), F.col(label)
+    rows = df.where(y.isin(0, 1))
+    counts = rows.groupBy(*group_cols, s.alias("threshold")).agg(
+        F.count_if(s.isNotNull() & (y == 1)).alias("a"),
+        F.count_if(s.isNotNull() & (y == 0)).alias("b"),
     )
+    return counts.where((F.col("a") + F.col("b")) > 0)
 
 
 def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str = "p1",
@@ -61,7 +66,9 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
 
     ``ranges`` sets how many parallel pieces each group's running sum is cut
     into; the per-range tables it produces are (groups x ranges) rows and are
-    broadcast.
+    broadcast.  Both branches of the plan read the same distinct-score
+    aggregate and the same range edges, so Spark reuses one shuffle of the
+    input for both.
     """
     df, g = _groups(df, group_cols)
     counts = score_counts(df, g, score, label)
@@ -70,26 +77,25 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
         F.percentile_approx("threshold", fractions, accuracy)
         if fractions else F.array().cast("array<double>")
     )
-    edges = counts.groupBy(*g).agg(cut.alias("edges"), F.sum("a").alias("P"), F.sum("b").alias("N"))
-    bucketed = counts.join(F.broadcast(edges), on=g, how="inner").withColumn(
-        "range_id", F.size(F.filter("edges", lambda e: e < F.col("threshold")))
-    ).drop("edges")
-    range_totals = bucketed.groupBy(*g, "range_id").agg(
-        F.sum("a").alias("ra"), F.sum("b").alias("rb")
-    )
-    above = Window.partitionBy(*g).orderBy(F.col("range_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    edges = counts.groupBy(*g).agg(cut.alias("edges"))
+    bucketed = counts.join(F.broadcast(edges), on=g, how="inner").select(
+        *g, F.size(F.filter("edges", lambda e: e < F.col("threshold"))).alias("range_id"), "threshold", "a", "b",
     )
+    range_totals = bucketed.groupBy(*g, "range_id").agg(F.sum("a").alias("ra"), F.sum("b").alias("rb"))
+    whole = Window.partitionBy(*g)
+    above = whole.orderBy(F.col("range_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(
         *g, "range_id",
         F.coalesce(F.sum("ra").over(above), F.lit(0)).alias("tp0"),
         F.coalesce(F.sum("rb").over(above), F.lit(0)).alias("fp0"),
+        F.sum("ra").over(whole).alias("P"),
+        F.sum("rb").over(whole).alias("N"),
     )
     inside = Window.partitionBy(*g, "range_id").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = bucketed.select(
-        *g, "range_id", "threshold", "a", "b", "P", "N",
+        *g, "range_id", "threshold", "a", "b",
         F.sum("a").over(inside).alias("cum_a"),
         F.sum("b").over(inside).alias("cum_b"),
     )

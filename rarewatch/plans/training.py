@@ -35,7 +35,7 @@ from rarewatch.plans.evaluation import comparison_rows
 from rarewatch.plans.forests import prefix_auc, stopping_point
 from rarewatch.sources import model_store
 from rarewatch.sources.csv import read_csv, write_csv
-from rarewatch.sources.workspace import data_key
+from rarewatch.sources.workspace import data_key, fresh_path
 
 TRAINED_MODEL_NAME = "drf_trained"
 RULES = ("predict", "predict_tuned")
@@ -46,13 +46,23 @@ class TrainedForest:
     """A saved forest together with what the job learnt about it."""
 
     saved: model_store.SavedForest
-    forest: forests.Forest          # node-table view of the kept trees
     tuned_threshold: float
+    _forest: forests.Forest | None = None
 
     @property
     def path(self) -> str:
         return self.saved.path
 
+    def node_forest(self, spark: SparkSession) -> forests.Forest:
+        """The kept trees as a node-table forest, loaded on first use (only
+        prefix scoring needs it)."""
+        if self._forest is None:
+            meta = self.saved.metadata
+            forest = forests.Forest(meta["model_id"], self.saved.features, self.saved.positive_weight,
+                                    meta["threshold"], model_name=meta["model_name"])
+            self._forest = forests.add_nodes(forest, model_store.load_nodes(spark, self.path), self.saved.trees_kept)
+        return self._forest
+
 
 def model_path(spark: SparkSession, data_dir: str, params: ForestParams, name: str = TRAINED_MODEL_NAME) -> str:
     return common.output_path(spark, data_dir, "models", f"{name}_{data_key(*asdict(params).values())}")
@@ -63,11 +73,12 @@ def prepared_table(spark: SparkSession, data_dir: str, repartition: int = 8) ->
 
     Writing fixes the row ids (which depend on layout) and cuts the lineage,
     so a lost executor recomputes from the written table, not from the
-    deduplication.
+    deduplication.  Each call writes a new folder, so tables handed out
+    earlier stay readable.
     """
     rows = common.prepared_split(spark, data_dir, with_row_id=True)
     rows = prepare.rebalance(rows, repartition)
-    return common.write_table(spark, rows, common.output_path(spark, data_dir, "prepared_split"))
+    return common.write_table(spark, rows, fresh_path(spark, "out", data_key(data_dir), "prepared_split"))
 
 
 def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None = None) -> DataFrame:
@@ -82,7 +93,8 @@ def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None =
     if saved.trees_kept == saved.trees_fitted:
         out = training.fraud_probability(saved.pipeline, df, "q")
     else:
-        out = forests.score_with_forest(df, trained.forest, trees_kept=saved.trees_kept).drop("p1", "p0", "predict")
+        forest = trained.node_forest(df.sparkSession)
+        out = forests.score_with_forest(df, forest, trees_kept=saved.trees_kept).drop("p1", "p0", "predict")
     keep = [c for c in out.columns if c != "q"]
     with_p1 = out.withColumn("p1", forests.correct_prior(F.col("q"), saved.positive_weight))
     return with_p1.select(
@@ -111,30 +123,32 @@ def fit_and_save(spark: SparkSession, rows: DataFrame, features: list[str], para
     model_id = model_store.model_id_for(path)
     pipeline.write().overwrite().save(f"{path}/pipeline")
     model_store.save_nodes(training.trained_node_table(spark, f"{path}/pipeline", features, model_id), path)
-    nodes = model_store.load_nodes(spark, path)
     positive_weight = float(w[1]) / float(w[0])
-    full = forests.add_nodes(forests.Forest(model_id, features, positive_weight, None, model_name=name), nodes)
     valid = rows.where(F.col("split") == "valid")
-    kept = full.n_trees
+    kept = params.n_trees
+    forest = None
     if params.early_stopping:
+        full = forests.add_nodes(forests.Forest(model_id, features, positive_weight, None, model_name=name),
+                                 model_store.load_nodes(spark, path))
         stop = stopping_point(prefix_auc(valid, full), full.n_trees, params.stopping_rounds,
                               params.stopping_tolerance).first()
         kept = int(stop["trees_kept"])
-    forest = forests.Forest(model_id, features, positive_weight, None, model_name=name)
-    forest.trees = {t: full.trees[t] for t in full.tree_ids[:kept]}
+        forest = forests.Forest(model_id, features, positive_weight, None, model_name=name)
+        forest.trees = {t: full.trees[t] for t in full.tree_ids[:kept]}
     meta = {
         "model_id": model_id, "model_name": name, "features": features, "label_col": LABEL_COL,
         "weight_normal": float(w[0]), "weight_fraud": float(w[1]), "positive_weight": positive_weight,
-        "n_trees": kept, "trees_fitted": full.n_trees, "max_depth": params.max_depth, "threshold": None,
+        "n_trees": kept, "trees_fitted": params.n_trees, "max_depth": params.max_depth, "threshold": None,
         "random_state": params.seed, "trained_at": None,
     }
-    probe = TrainedForest(model_store.SavedForest(path, pipeline, meta), forest, 0.5)
+    probe = TrainedForest(model_store.SavedForest(path, pipeline, meta), 0.5, forest)
     threshold = tuned_threshold(score_saved(valid, probe))
     meta["threshold"] = threshold
     meta["trained_at"] = _now()
     saved = model_store.save_forest(spark, path, pipeline, meta)
-    forest.threshold = threshold
-    return TrainedForest(saved, forest, threshold)
+    if forest is not None:
+        forest.threshold = threshold
+    return TrainedForest(saved, threshold, forest)
 
 
 def _now():
@@ -145,10 +159,7 @@ def _now():
 
 def load_trained(spark: SparkSession, path: str) -> TrainedForest:
     saved = model_store.load_forest(spark, path)
-    forest = forests.load_forest(model_store.registry_row(spark, path), model_store.load_nodes(spark, path),
-                                 model_id=saved.metadata["model_id"])
-    forest.trees = {t: forest.trees[t] for t in forest.tree_ids[: saved.trees_kept]}
-    return TrainedForest(saved, forest, saved.threshold)
+    return TrainedForest(saved, saved.threshold)
 
 
 def rule_rows(test_scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
