@@ -17,26 +17,28 @@ from rarewatch.sources.csv import write_csv
 SCORED_COLUMNS = ("p0", "p1", "predict")
 
 
-def score_rows(feed: DataFrame, forest: forests.Forest) -> DataFrame:
+def score_rows(feed: DataFrame, forest: forests.Forest, threshold: float | None = None) -> DataFrame:
     """Clean every feed row and append ``p0``, ``p1`` and ``predict``.
 
     Fails before any job runs when the input lacks a model feature; extra
     columns pass through.  No row is dropped or merged, and the plan is a
-    single narrow projection: no shuffle.
+    single narrow projection: no shuffle.  ``threshold`` overrides the
+    model's stored decision threshold.
     """
     missing = [f for f in forest.features if f not in feed.columns]
     if missing:
         raise ValueError(f"model {forest.model_name} needs columns missing from the input: {missing}")
     prepared = prepare_scoring_rows(feed, features=forest.features)
-    return forests.score_with_forest(prepared, forest).drop("q")
+    return forests.score_with_forest(prepared, forest, threshold=threshold).drop("q")
 
 
 def score_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL,
-              output: str | None = None) -> DataFrame:
+              output: str | None = None, threshold: float | None = None) -> DataFrame:
     """Score the whole feed with a saved forest and write the scored rows as
-    CSV with a header (replacing earlier output)."""
+    CSV with a header (replacing earlier output).  ``threshold`` replaces the
+    stored one, e.g. to compare with a plain 0.5 rule."""
     forest = load_model(spark, data_dir, model_name)
-    scored = score_rows(common.score_feed(spark, data_dir), forest)
+    scored = score_rows(common.score_feed(spark, data_dir), forest, threshold)
     write_csv(scored, output or common.output_path(spark, data_dir, "scored_feed", model_name))
     return scored
 

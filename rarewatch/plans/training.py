@@ -212,6 +212,7 @@ def train_fraud_job(spark: SparkSession, data_dir: str, params: ForestParams = F
         return common.output_path(spark, data_dir, "train_job", *parts)
 
     common.write_table(spark, profile.class_summary(rows), out("class_summary"))
+    common.write_table(spark, profile.partition_profile(rows, "prepared-and-rebalanced"), out("partition_profile"))
     path = model_path(spark, data_dir, params, name)
     trained = fit_and_save(spark, rows, features, params, path, name)
     test = score_saved(rows.where(F.col("split") == "test"), trained)
