@@ -19,6 +19,25 @@ SPLIT_COL = "split"
 WEIGHT_COL = "weight"
 
 
+# Hash ranges of the three splits: [low, high) of the key's unit hash.
+SPLIT_RANGES = {"train": (0.0, 0.70), "valid": (0.70, 0.85), "test": (0.85, 1.0)}
+
+
+def in_splits(key: Column, splits, seed: int = 42) -> Column:
+    """True when the key's hash falls in one of ``splits``.
+
+    The split depends on the key alone, so this filter can run on any table
+    keyed by it before a shuffle, cutting the shuffled rows to the splits a
+    query reads.
+    """
+    u = unit_hash(key, seed)
+    cond = F.lit(False)
+    for s in splits:
+        lo, hi = SPLIT_RANGES[s]
+        cond = cond | ((u >= F.lit(lo)) & (u < F.lit(hi)))
+    return cond
+
+
 def split_of(key: Column, label: Column, seed: int = 42,
              train: float = 0.70, valid: float = 0.15) -> Column:
     """``train`` / ``valid`` / ``test`` from a hash of the key; null for labels

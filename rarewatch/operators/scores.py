@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.parsing import parse_label
 from rarewatch.operators.prepare import LABEL_COL
-from rarewatch.operators.sampling import SPLIT_COL, split_of
+from rarewatch.operators.sampling import SPLIT_COL, in_splits, split_of
 
 
 def latest_scores(model_score: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -51,8 +51,19 @@ def transaction_labels(card_txn: DataFrame, key: str = "txn_id", label_col: str
 
 
 def labelled_scores(model_score: DataFrame, card_txn: DataFrame, key: str = "txn_id",
-                    label_col: str = LABEL_COL, seed: int = 42) -> DataFrame:
-    """Latest scores of labelled transactions with label, merchant and split."""
+                    label_col: str = LABEL_COL, seed: int = 42, splits=None,
+                    models: DataFrame | None = None) -> DataFrame:
+    """Latest scores of labelled transactions with label, merchant and split.
+
+    ``splits`` keeps only those splits and ``models`` (a small table of
+    ``model_id``) only those models; both filters run on the inputs before
+    any shuffle.
+    """
+    if splits is not None:
+        model_score = model_score.where(in_splits(F.col(key), splits, seed))
+        card_txn = card_txn.where(in_splits(F.col(key), splits, seed))
+    if models is not None:
+        model_score = model_score.join(F.broadcast(models.select("model_id")), "model_id", "left_semi")
     scores = latest_scores(model_score, key)
     labels = transaction_labels(card_txn, key, label_col, seed)
     return scores.join(labels, on=key, how="inner")

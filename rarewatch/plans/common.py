@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarewatch.operators.prepare import prepare_training_rows
-from rarewatch.operators.sampling import stratified_split
+from rarewatch.operators.sampling import in_splits, stratified_split
 from rarewatch.operators.scores import labelled_scores
 from rarewatch.sources import tables
 from rarewatch.sources.workspace import data_key, workspace_path
@@ -31,15 +32,22 @@ def forest_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.FOREST_NODE)
 
 
-def prepared_split(spark: SparkSession, data_dir: str, with_row_id: bool = True) -> DataFrame:
-    """Prepared labelled transactions with their split."""
-    return stratified_split(prepare_training_rows(card_txn(spark, data_dir), with_row_id=with_row_id))
+def prepared_split(spark: SparkSession, data_dir: str, with_row_id: bool = True, splits=None) -> DataFrame:
+    """Prepared labelled transactions with their split; ``splits`` keeps
+    only those, filtering raw rows by key hash before the deduplication
+    shuffle (the split is a function of the key alone)."""
+    raw = card_txn(spark, data_dir)
+    if splits is not None:
+        raw = raw.where(in_splits(F.col("txn_id"), splits))
+    rows = stratified_split(prepare_training_rows(raw, with_row_id=with_row_id))
+    return rows if splits is None else rows.where(F.col("split").isin(*splits))
 
 
-def scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_labels(spark: SparkSession, data_dir: str, splits=None, models: DataFrame | None = None) -> DataFrame:
     """Latest recorded scores of labelled transactions, with label, merchant
-    and split."""
-    return labelled_scores(model_score(spark, data_dir), card_txn(spark, data_dir))
+    and split; optionally only some splits or models (filtered before the
+    shuffle)."""
+    return labelled_scores(model_score(spark, data_dir), card_txn(spark, data_dir), splits=splits, models=models)
 
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -52,7 +52,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split TP, TN, FP and FN at each registered model's stored
     threshold; zeros for a model without test rows."""
     models = F.broadcast(_thresholds(spark, data_dir))
-    test = common.scored_labels(spark, data_dir).where(F.col("split") == "test")
+    test = common.scored_labels(spark, data_dir, splits=("test",))
     counts = test.join(models.select("model_id", "threshold"), on="model_id").groupBy("model_id").agg(
         *_counts_at(test, "threshold")
     )
@@ -68,7 +68,7 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_curves(spark: SparkSession, data_dir: str, splits=EVAL_SPLITS) -> DataFrame:
     """The exact threshold curve per model and split, with rates."""
-    rows = common.scored_labels(spark, data_dir).where(F.col("split").isin(*splits))
+    rows = common.scored_labels(spark, data_dir, splits=tuple(splits))
     return curves.curve_rates(curves.threshold_curve(rows, ["model_id", "split"]))
 
 
@@ -126,7 +126,7 @@ def decision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id", "t_predict",
         F.coalesce("t_predict_tuned", F.lit(DEFAULT_THRESHOLD)).alias("t_predict_tuned"),
     )
-    test = common.scored_labels(spark, data_dir).where(F.col("split") == "test")
+    test = common.scored_labels(spark, data_dir, splits=("test",))
     counts = test.join(F.broadcast(rules), on="model_id").groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *_counts_at(test, "t_predict", "predict_"),
@@ -271,7 +271,7 @@ def metrics_by_merchant(spark: SparkSession, data_dir: str, model_name: str = "d
     record per partition, not a hot task.
     """
     model = _thresholds(spark, data_dir).where(F.col("model_name") == model_name).select("model_id", "threshold")
-    rows = common.scored_labels(spark, data_dir).where(F.col("merchant_id").isNotNull())
+    rows = common.scored_labels(spark, data_dir, models=model).where(F.col("merchant_id").isNotNull())
     rows = rows.join(F.broadcast(model), on="model_id")
     counts = rows.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -295,5 +295,5 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ROC AUC per model from quantile bins of the scores."""
-    test = common.scored_labels(spark, data_dir).where(F.col("split") == "test")
+    test = common.scored_labels(spark, data_dir, splits=("test",))
     return curves.approx_roc_auc(test, ["model_id"]).select("model_id", "roc_auc")

@@ -21,8 +21,9 @@ def load_model(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MO
 
 
 def prepared_rows(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    rows = common.prepared_split(spark, data_dir, with_row_id=False)
-    return rows if split is None else rows.where(F.col("split") == split)
+    """Prepared rows with their split; one split is filtered before the
+    deduplication shuffle."""
+    return common.prepared_split(spark, data_dir, with_row_id=False, splits=None if split is None else (split,))
 
 
 def correct_prior(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL) -> DataFrame:

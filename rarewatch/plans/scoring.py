@@ -57,10 +57,9 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_name: str = F
     """Score the test split with a saved forest and add the decision at the
     validation-tuned threshold; write the result as CSV."""
     forest = load_model(spark, data_dir, model_name)
-    rows = prepared_rows(spark, data_dir)
-    valid = forests.score_with_forest(rows.where(F.col("split") == "valid"), forest)
+    valid = forests.score_with_forest(prepared_rows(spark, data_dir, "valid"), forest)
     t = tuned_threshold(valid)
-    test = forests.score_with_forest(rows.where(F.col("split") == "test"), forest)
+    test = forests.score_with_forest(prepared_rows(spark, data_dir, "test"), forest)
     out = test.select(
         "txn_id", LABEL_COL, "p0", "p1", "predict",
         F.when(F.col("p1") >= F.lit(t), F.lit(1)).otherwise(F.lit(0)).alias("predict_tuned"),
