@@ -68,7 +68,7 @@ def model_path(spark: SparkSession, data_dir: str, params: ForestParams, name: s
     return common.output_path(spark, data_dir, "models", f"{name}_{data_key(*asdict(params).values())}")
 
 
-def prepared_table(spark: SparkSession, data_dir: str, repartition: int = 8) -> DataFrame:
+def prepared_table(spark: SparkSession, data_dir: str, repartition: int = 0) -> DataFrame:
     """Prepared, split rows written once to the working folder and read back.
 
     Writing fixes the row ids (which depend on layout) and cuts the lineage,
@@ -200,9 +200,15 @@ def ranking_row(valid_scored: DataFrame, test_scored: DataFrame, valid_threshold
 
 
 def train_fraud_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(),
-                    repartition: int = 8, name: str = TRAINED_MODEL_NAME) -> DataFrame:
+                    repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
     """Train, tune, save, score the test split and write predictions and
-    reports.  Returns the test predictions as written."""
+    reports.  Returns the test predictions as written.
+
+    ``repartition`` spreads the prepared rows round-robin over that many
+    partitions before training; zero or less (the default) leaves the layout
+    to the deduplication shuffle and adaptive execution, which sizes
+    partitions by bytes rather than by a fixed count.
+    """
     raw = common.card_txn(spark, data_dir)
     prepare.require_label(raw)
     rows = prepared_table(spark, data_dir, repartition)
