@@ -3,6 +3,7 @@ split with a tuned threshold, and quality on feed rows already labelled."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,12 @@ def tuned_threshold(valid_scores: DataFrame, fallback: float = 0.5) -> float:
     """F1-best validation threshold (ties to the higher), ``fallback`` when
     validation lacks a class.  The answer is one number, brought to the
     driver to become a literal of the scoring plan."""
-    curve = curves.curve_rates(curves.threshold_curve(valid_scores, [], "p1", LABEL_COL))
-    row = curves.tune_threshold(curve, [], fallback).first()
+    scores = valid_scores.select("p1", LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curve = curves.curve_rates(curves.threshold_curve(scores, [], "p1", LABEL_COL))
+        row = curves.tune_threshold(curve, [], fallback).first()
+    finally:
+        scores.unpersist()
     return fallback if row is None else float(row["f1_threshold"])
 
 

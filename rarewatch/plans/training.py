@@ -21,6 +21,7 @@ from __future__ import annotations
 import time
 from dataclasses import asdict, dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +108,18 @@ def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None =
 
 def tuned_threshold(valid_scored: DataFrame, fallback: float = 0.5) -> float:
     """F1-best validation threshold of ``p1``, ties to the higher; one
-    number, returned to the driver as a parameter of later plans."""
-    curve = curves.curve_rates(curves.threshold_curve(valid_scored, [], "p1", LABEL_COL))
-    row = curves.tune_threshold(curve, [], fallback).first()
+    number, returned to the driver as a parameter of later plans.
+
+    The narrow (score, label) rows are kept in executor storage while the
+    curve plan reads them, so the forest scores each row once; they are
+    released as soon as the threshold is known.
+    """
+    scores = valid_scored.select("p1", LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curve = curves.curve_rates(curves.threshold_curve(scores, [], "p1", LABEL_COL))
+        row = curves.tune_threshold(curve, [], fallback).first()
+    finally:
+        scores.unpersist()
     return fallback if row is None else float(row["f1_threshold"])
 
 
@@ -145,7 +155,8 @@ def fit_and_save(spark: SparkSession, rows: DataFrame, features: list[str], para
     threshold = tuned_threshold(score_saved(valid, probe))
     meta["threshold"] = threshold
     meta["trained_at"] = _now()
-    saved = model_store.save_forest(spark, path, pipeline, meta)
+    model_store.save_metadata(spark, path, meta)
+    saved = model_store.SavedForest(path, pipeline, dict(meta))
     if forest is not None:
         forest.threshold = threshold
     return TrainedForest(saved, threshold, forest)
