@@ -49,6 +49,11 @@ class ForestParams:
     early_stopping: bool = False
     stopping_rounds: int = 5
     stopping_tolerance: float = 0.001
+    # Per-task memory for split statistics.  More memory grows more nodes per
+    # pass over the training rows, so deep forests need fewer passes; the
+    # trees themselves do not change.  Keep it well under executor memory per
+    # core.
+    agg_memory_mb: int = 1024
 
     def features_per_split(self, n_features: int) -> int:
         """``mtries``, or ``floor(sqrt(n_features))`` when -1 (auto)."""
@@ -83,7 +88,7 @@ def forest_pipeline(features: Sequence[str], params: ForestParams, weight_col: s
         maxBins=params.max_bins,
         cacheNodeIds=params.max_depth > 10,
         checkpointInterval=10,
-        maxMemoryInMB=512,
+        maxMemoryInMB=params.agg_memory_mb,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_VECTOR), rf])
 

@@ -66,7 +66,10 @@ class TrainedForest:
 
 
 def model_path(spark: SparkSession, data_dir: str, params: ForestParams, name: str = TRAINED_MODEL_NAME) -> str:
-    return common.output_path(spark, data_dir, "models", f"{name}_{data_key(*asdict(params).values())}")
+    """Saved-model folder for these tables and the settings that shape the
+    trees (the aggregation memory does not, so it is not part of the key)."""
+    shaping = {k: v for k, v in asdict(params).items() if k != "agg_memory_mb"}
+    return common.output_path(spark, data_dir, "models", f"{name}_{data_key(*shaping.values())}")
 
 
 def prepared_table(spark: SparkSession, data_dir: str, repartition: int = 0) -> DataFrame:
