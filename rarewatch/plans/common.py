@@ -32,6 +32,24 @@ def forest_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.FOREST_NODE)
 
 
+# Tables with at most one row per registered model are broadcast to the joins
+# that use them while the registry holds at most this many models; a larger
+# registry leaves the join strategy to the planner (a shuffle join).
+REGISTRY_BROADCAST_LIMIT = 100_000
+
+
+def registry_is_small(spark: SparkSession, data_dir: str) -> bool:
+    """Whether per-model tables may be broadcast: a row count of the
+    registry's Parquet files, answered from their footers."""
+    return fraud_model(spark, data_dir).count() <= REGISTRY_BROADCAST_LIMIT
+
+
+def per_model_side(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` (at most one row per registered model) marked for broadcast
+    when the registry is small, else left to the planner."""
+    return F.broadcast(df) if small else df
+
+
 def prepared_split(spark: SparkSession, data_dir: str, with_row_id: bool = True, splits=None) -> DataFrame:
     """Prepared labelled transactions with their split; ``splits`` keeps
     only those, filtering raw rows by key hash before the deduplication
@@ -47,7 +65,8 @@ def scored_labels(spark: SparkSession, data_dir: str, splits=None, models: DataF
     """Latest recorded scores of labelled transactions, with label, merchant
     and split; optionally only some splits or models (filtered before the
     shuffle)."""
-    return labelled_scores(model_score(spark, data_dir), card_txn(spark, data_dir), splits=splits, models=models)
+    return labelled_scores(model_score(spark, data_dir), card_txn(spark, data_dir), splits=splits, models=models,
+                           broadcast_models=models is not None and registry_is_small(spark, data_dir))
 
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
