@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rarewatch.llm import personal_data, secret_scan
 from rarewatch.llm.byte_pairs import decode_texts, encode_texts, read_ranks
 from rarewatch.llm.main_text import extract_main_text
+from rarewatch.llm.near_duplicates import near_duplicates
 from rarewatch.llm.quality_rules import judge_quality
 from rarewatch.llm.source_mix import mix_sources
 from rarewatch.llm.spans import count_kind, listed
@@ -30,6 +31,12 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document: at least 85% of all runs of
+    three words in common, directly or through others."""
+    return near_duplicates(documents(spark, data_dir), length=3, percent=85)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict on every document."""
     return judge_quality(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
