@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.llm import personal_data, secret_scan
 from rarewatch.llm.byte_pairs import decode_texts, encode_texts, read_ranks
+from rarewatch.llm.line_dedup import drop_repeated_lines
 from rarewatch.llm.main_text import extract_main_text
 from rarewatch.llm.near_duplicates import near_duplicates
 from rarewatch.llm.quality_rules import judge_quality
@@ -42,6 +43,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line."""
+    return drop_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     mixed = mix_sources(documents(spark, data_dir))
