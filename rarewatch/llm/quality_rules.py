@@ -132,27 +132,26 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(id_col, text_col).mapInArrow(count, schema)
 
 
-def with_features(counts: DataFrame) -> DataFrame:
-    def rate(part: str, whole: str):
-        return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-    return counts.withColumns(
-        {
-            "symbol_rate": rate("n_symbols", "word_chars"),
-            "repeat_rate": rate("n_repeat_words", "n_words"),
-            "dup_line_rate": rate("n_dup_lines", "n_lines"),
-            "upper_rate": rate("n_upper", "word_chars"),
-            "mark_rate": rate("n_marks", "word_chars"),
-            "digit_rate": rate("n_digits", "word_chars"),
-            "word_length": rate("word_chars", "n_words"),
-            "line_words": rate("n_words", "n_lines"),
-            "unique_rate": rate("n_unique", "n_words"),
-            "log_words": F.log1p("n_words"),
-        }
-    )
+def features(counts: np.ndarray) -> np.ndarray:
+    """The trees' features, in the order of ``MONOTONE``, from rows of ``COUNTS``."""
+    words, chars, symbols, dup_lines, repeats, upper, marks, digits, lines, unique = counts.T.astype(float)
+    some_words, some_chars, some_lines = (np.maximum(x, 1) for x in (words, chars, lines))
+    return np.stack(
+        [
+            symbols / some_chars, repeats / some_words, dup_lines / some_lines, upper / some_chars,
+            marks / some_chars, digits / some_chars, chars / some_words, words / some_lines,
+            unique / some_words, np.log1p(words),
+        ],
+        axis=1,
+    )
 
 
-def fit_quality(features: DataFrame, labels: DataFrame, id_col: str = "doc_id", fit_rows: int = 20_000) -> BoostedTrees:
+def passes_limits(counts: np.ndarray) -> np.ndarray:
+    """At least 20 words, and at most 30% of them in repeated runs."""
+    return (counts[:, 0] >= 20) & (100 * counts[:, 4] <= 30 * counts[:, 0])
+
+
+def fit_quality(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", fit_rows: int = 20_000) -> BoostedTrees:
     """Fit the trees to labelled documents, ``quality`` 1 being good.
 
     At most ``fit_rows`` of them reach the driver, chosen by a hash of the id, so
@@ -161,14 +160,14 @@ def fit_quality(features: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     labelled = labels.where(F.col("quality").isin(0, 1)).select(F.col(id_col), F.col("quality").alias("is_good"))
     sample = (
-        features.join(labelled, id_col)
-        .orderBy(F.xxhash64(id_col), id_col, "is_good", *MONOTONE)
-        .select("is_good", *MONOTONE)
+        counts.join(labelled, id_col)
+        .orderBy(F.xxhash64(id_col), id_col, "is_good", *COUNTS)
+        .select("is_good", *COUNTS)
         .limit(fit_rows)
         .toPandas()
-        .to_numpy(dtype=float)
+        .to_numpy(dtype=np.int64)
     )
-    return fit_boosted_trees(sample[:, 1:], sample[:, 0], list(MONOTONE.values()))
+    return fit_boosted_trees(features(sample[:, 1:]), sample[:, 0], list(MONOTONE.values()))
 
 
 def judge_quality(
@@ -181,23 +180,39 @@ def judge_quality(
     ``kept`` needs at least ``least`` and no failed limit.  Null and empty texts
     fail.  Without labels of both classes all texts share one probability.
     """
-    features = with_features(stored(text_counts(docs, id_col, text_col), "text-counts"))
-    model = fit_quality(features, labels, id_col)
-    names = list(MONOTONE)
+    counts = stored(text_counts(docs, id_col, text_col), "text-counts")
+    model = fit_quality(counts, labels, id_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names], axis=1)
-            columns = [batch.column(c) for c in (id_col, *COUNTS)]
+            rows = np.stack([batch.column(c).to_numpy() for c in COUNTS], axis=1)
+            fine, chance = passes_limits(rows), model.probability(features(rows))
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(model.probability(rows))], names=[id_col, *COUNTS, "quality"]
+                [*batch.columns, pa.array(~fine), pa.array(chance), pa.array(fine & (chance >= least))],
+                names=[id_col, *COUNTS, "base_failed", "quality", "kept"],
             )
 
-    id_type = features.schema[id_col].dataType.simpleString()
-    schema = ", ".join([f"`{id_col}` {id_type}", *(f"{c} bigint" for c in COUNTS), "quality double"])
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (
-        features.mapInArrow(score, schema)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least))
-    )
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in counts.schema.fields[1:]]
+    id_type = counts.schema[id_col].dataType.simpleString()
+    schema = ", ".join([f"`{id_col}` {id_type}", *fields, "base_failed boolean", "quality double", "kept boolean"])
+    return counts.mapInArrow(score, schema)
+
+
+def good_documents(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Texts are counted again as they pass, so they need not be shuffled.
+    """
+    model = fit_quality(stored(text_counts(docs, id_col, text_col), "text-counts"), labels, id_col)
+    text_at = docs.columns.index(text_col)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch.column(text_at)):
+                rows = count_text(words)
+                good = passes_limits(rows) & (model.probability(features(rows)) >= least)
+                yield batch.slice(words.first_row, len(words)).filter(pa.array(good))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -16,7 +16,9 @@ from rarewatch.llm import personal_data, secret_scan
 from rarewatch.llm.byte_pairs import decode_texts, encode_texts, read_ranks
 from rarewatch.llm.line_dedup import drop_repeated_lines
 from rarewatch.llm.main_text import extract_main_text
+from rarewatch.llm.max_entropy_lm import score_texts
 from rarewatch.llm.near_duplicates import near_duplicates
+from rarewatch.llm.prefix_forest import nearest_vectors
 from rarewatch.llm.quality_rules import judge_quality
 from rarewatch.llm.source_mix import mix_sources
 from rarewatch.llm.spans import count_kind, listed
@@ -26,6 +28,17 @@ from rarewatch.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows to every hundredth embedding."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), "id % 100 = 0")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from about six in seven."""
+    held_out = "crc32(coalesce(cast(id as string), '')) % 7 = 2"
+    return score_texts(documents(spark, data_dir), held_out)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in characters."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
