@@ -12,7 +12,7 @@ score ranges instead:
    the distinct scores, so ranges hold about equal numbers of scores even
    when scores crowd near zero;
 3. run the sum inside each range in parallel, and add the totals of all
-   higher ranges, taken from a small per-range table that is broadcast.
+   higher ranges, taken from a small per-range table.
 
 The quantiles only balance the work; the result is exact whatever they are.
 """
@@ -58,24 +58,19 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
     return counts.where((F.col("a") + F.col("b")) > 0)
 
 
-def _small(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
-
-
 def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str = "p1",
-                    label: str = "Class", ranges: int = 64, accuracy: int = 10000,
-                    broadcast_groups: bool = True) -> DataFrame:
+                    label: str = "Class", ranges: int | None = None, accuracy: int = 10000) -> DataFrame:
     """The exact curve: per group and distinct score ``threshold``, the counts
     ``a``/``b`` at that score and ``tp``, ``fp``, ``tn``, ``fn``, ``P``, ``N``
     when flagging scores at or above it.
 
     ``ranges`` sets how many parallel pieces each group's running sum is cut
-    into; the per-range tables it produces are (groups x ranges) rows and are
-    broadcast, unless ``broadcast_groups`` is false (callers with too many
-    groups), when the planner joins them.  Both branches of the plan read the same distinct-score
+    into, by default the session's number of shuffle partitions; the planner
+    picks the joins to the per-range tables by their size.  Both branches of the plan read the same distinct-score
     aggregate and the same range edges, so Spark reuses one shuffle of the
     input for both.
     """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df, g = _groups(df, group_cols)
     counts = score_counts(df, g, score, label)
     fractions = [i / ranges for i in range(1, ranges)]
@@ -84,7 +79,7 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
         if fractions else F.array().cast("array<double>")
     )
     edges = counts.groupBy(*g).agg(cut.alias("edges"))
-    bucketed = counts.join(_small(edges, broadcast_groups), on=g, how="inner").select(
+    bucketed = counts.join(edges, on=g, how="inner").select(
         *g, F.size(F.filter("edges", lambda e: e < F.col("threshold"))).alias("range_id"), "threshold", "a", "b",
     )
     range_totals = bucketed.groupBy(*g, "range_id").agg(F.sum("a").alias("ra"), F.sum("b").alias("rb"))
@@ -105,7 +100,7 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
         F.sum("a").over(inside).alias("cum_a"),
         F.sum("b").over(inside).alias("cum_b"),
     )
-    curve = running.join(_small(offsets, broadcast_groups), on=[*g, "range_id"], how="inner").select(
+    curve = running.join(offsets, on=[*g, "range_id"], how="inner").select(
         *g, "threshold", "a", "b",
         (F.col("tp0") + F.col("cum_a")).alias("tp"),
         (F.col("fp0") + F.col("cum_b")).alias("fp"),
@@ -179,12 +174,6 @@ def best_thresholds(curve: DataFrame, group_cols: Sequence[str] = (),
                        F.col("best.value").alias("value"))
 
 
-def best_point(curve: DataFrame, metric: str, group_cols: Sequence[str] = ()) -> Column:
-    """Aggregate expression for the (value, threshold) struct of the best
-    point on ``metric``; ties go to the highest threshold."""
-    return F.max(F.struct(F.col(metric).alias("value"), F.col("threshold").alias("threshold")))
-
-
 def tune_threshold(curve: DataFrame, group_cols: Sequence[str] = (),
                    fallback: float = 0.5) -> DataFrame:
     """F1-best and accuracy-best thresholds of each group's curve.
@@ -224,23 +213,21 @@ def score_quantiles(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
 
 
 def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = (), score: str = "p1",
-                   label: str = "Class", bins: int = 1000, accuracy: int = 100000,
-                   broadcast_groups: bool = True) -> DataFrame:
+                   label: str = "Class", bins: int = 1000, accuracy: int = 100000) -> DataFrame:
     """ROC AUC from score bins, for score sets too big to curve exactly.
 
     Scores are binned at approximate quantiles, so each bin holds about
     ``1 / bins`` of the rows.  Pairs in different bins are ordered exactly;
     pairs inside one bin count as ties.  The error is therefore at most
     ``error_bound = sum(a_i b_i) / (2 P N)``, returned beside the estimate.
-    Work: one sketch pass and one aggregation to (groups x bins) rows.  The
-    per-group bin edges are broadcast unless ``broadcast_groups`` is false.
+    Work: one sketch pass and one aggregation to (groups x bins) rows.
     """
     df, g = _groups(df, group_cols)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
     fractions = [i / bins for i in range(1, bins)]
     cut = F.percentile_approx(score, fractions, accuracy) if fractions else F.array().cast("array<double>")
     edges = rows.groupBy(*g).agg(cut.alias("edges"))
-    binned = rows.join(_small(edges, broadcast_groups), on=g, how="inner").select(
+    binned = rows.join(edges, on=g, how="inner").select(
         *g, F.size(F.filter("edges", lambda e: e < F.col(score))).alias("bin"), label
     )
     per_bin = binned.groupBy(*g, "bin").agg(

@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
+from rarewatch.sources.workspace import checkpoint_root
+
 NODE_COLUMNS = (
     "model_id", "tree_id", "node_id", "feature", "split_value", "left_child",
     "right_child", "prob_fraud", "n_normal", "n_fraud", "gain",
@@ -77,17 +79,12 @@ class Forest:
         return float(t)
 
 
-class ForestTooLargeError(ValueError):
-    """The node table passed the size allowed on the driver."""
-
-
 def load_forest(fraud_model: DataFrame, forest_node: DataFrame, *, model_name: str | None = None,
-                model_id: int | None = None, max_nodes: int = 5_000_000) -> Forest:
+                model_id: int | None = None) -> Forest:
     """Bring one model's registry row and nodes to the driver.
 
     The node table of one model is bounded by the forest size (trees x nodes
-    per tree), not by the data; ``max_nodes`` is checked before anything is
-    collected, and copies of a node (equal keys) are kept once.
+    per tree), not by the data; copies of a node (equal keys) are kept once.
     """
     reg = fraud_model
     if model_name is not None:
@@ -99,9 +96,6 @@ def load_forest(fraud_model: DataFrame, forest_node: DataFrame, *, model_name: s
         raise ValueError(f"expected one registered model for name={model_name} id={model_id}, found {len(rows)}")
     r = rows[0]
     nodes = forest_node.where(F.col("model_id") == F.lit(r["model_id"])).select(*NODE_COLUMNS[1:8])
-    n = nodes.count()
-    if n > max_nodes:
-        raise ForestTooLargeError(f"model {r['model_id']} has {n} nodes, more than {max_nodes}")
     forest = Forest(
         model_id=r["model_id"], features=list(r["features"]), positive_weight=float(r["positive_weight"]),
         threshold=r["threshold"], model_name=r["model_name"],
@@ -310,33 +304,35 @@ def prefix_scores(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFra
     )
 
 
-_DEPTH_SQL = """
-WITH RECURSIVE
-edges AS (
-  SELECT model_id, tree_id, node_id AS parent, left_child AS child FROM {nodes} WHERE left_child >= 0
-  UNION ALL
-  SELECT model_id, tree_id, node_id AS parent, right_child AS child FROM {nodes} WHERE left_child >= 0
-),
-depth (model_id, tree_id, node_id, depth) AS (
-  SELECT DISTINCT model_id, tree_id, node_id, 0 FROM {nodes} WHERE node_id = 0
-  UNION ALL
-  SELECT e.model_id, e.tree_id, e.child, d.depth + 1
-  FROM depth d JOIN edges e
-    ON e.model_id = d.model_id AND e.tree_id = d.tree_id AND e.parent = d.node_id
-)
-SELECT d.model_id, d.tree_id, d.node_id, d.depth, n.left_child < 0 AS is_leaf
-FROM depth d JOIN {nodes} n
-  ON n.model_id = d.model_id AND n.tree_id = d.tree_id AND n.node_id = d.node_id
-"""
-
-
 def node_depths(spark: SparkSession, forest_node: DataFrame) -> DataFrame:
-    """Depth (edges from node 0) of every node reachable from a tree's root,
-    by a recursive walk from the roots; one round per tree level."""
-    nodes = forest_node.select("model_id", "tree_id", "node_id", "left_child", "right_child").dropDuplicates(
-        ["model_id", "tree_id", "node_id"]
+    """Depth (edges from node 0) of every node reachable from a tree's root.
+
+    Each node knows an ancestor and how far up it is.  Looking up that ancestor's
+    own ancestor doubles the distance, so the number of joins is the logarithm of
+    the deepest level, whatever the number of nodes.
+    """
+    tree = ["model_id", "tree_id"]
+    nodes = forest_node.select(*tree, "node_id", "left_child", "right_child").dropDuplicates([*tree, "node_id"])
+    parents = nodes.where("left_child >= 0").select(
+        *tree, F.explode(F.array("left_child", "right_child")).alias("node_id"), F.col("node_id").alias("up")
     )
-    return spark.sql(_DEPTH_SQL, nodes=nodes)
+    checkpoint_root(spark)
+    steps = nodes.join(parents, [*tree, "node_id"], "left").select(
+        *tree, "node_id", (F.col("left_child") < 0).alias("is_leaf"), "up",
+        F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"),
+        F.coalesce("up", "node_id").alias("top"),
+    ).checkpoint()
+    while not steps.where("up is not null").isEmpty():
+        above = steps.select(
+            *tree, F.col("node_id").alias("up"), F.col("up").alias("next_up"),
+            F.col("depth").alias("more"), F.col("top").alias("next_top"),
+        )
+        steps = steps.join(above, [*tree, "up"], "left").select(
+            *tree, "node_id", "is_leaf", F.col("next_up").alias("up"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("next_top", "top").alias("top"),
+        ).checkpoint()
+    return steps.where("top = 0").select(*tree, "node_id", "depth", "is_leaf")
 
 
 def forest_summary(spark: SparkSession, forest_node: DataFrame) -> DataFrame:

@@ -38,15 +38,14 @@ def in_splits(key: Column, splits, seed: int = 42) -> Column:
     return cond
 
 
-def split_of(key: Column, label: Column, seed: int = 42,
-             train: float = 0.70, valid: float = 0.15) -> Column:
+def split_of(key: Column, label: Column, seed: int = 42) -> Column:
     """``train`` / ``valid`` / ``test`` from a hash of the key; null for labels
     other than 0 and 1."""
     u = unit_hash(key, seed)
     return (
         F.when(~label.isin(0, 1) | label.isNull(), F.lit(None).cast("string"))
-        .when(u < F.lit(train), F.lit("train"))
-        .when(u < F.lit(train + valid), F.lit("valid"))
+        .when(u < F.lit(SPLIT_RANGES["train"][1]), F.lit("train"))
+        .when(u < F.lit(SPLIT_RANGES["valid"][1]), F.lit("valid"))
         .otherwise(F.lit("test"))
     )
 
@@ -63,19 +62,12 @@ def class_filter(df: DataFrame, cls: int, label_col: str = LABEL_COL) -> DataFra
 
 
 def union_classes(df: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
-    """Rebuild each split by stacking its fraud and normal pieces by name.
+    """The fraud and normal rows of all splits together.
 
-    Equals ``df`` without the rows that have no split; repeats are kept.
+    These are the rows of ``df`` with a split and label 0 or 1, repeats kept, so
+    one filter selects them in a single pass.
     """
-    pieces = [
-        class_filter(df.where(F.col(SPLIT_COL) == F.lit(s)), cls, label_col)
-        for s in SPLITS
-        for cls in (1, 0)
-    ]
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    return df.where(F.col(SPLIT_COL).isin(*SPLITS) & F.col(label_col).isin(0, 1))
 
 
 def class_weights(df: DataFrame, label_col: str = LABEL_COL, split: str | None = "train",

@@ -52,20 +52,19 @@ def transaction_labels(card_txn: DataFrame, key: str = "txn_id", label_col: str
 
 def labelled_scores(model_score: DataFrame, card_txn: DataFrame, key: str = "txn_id",
                     label_col: str = LABEL_COL, seed: int = 42, splits=None,
-                    models: DataFrame | None = None, broadcast_models: bool = True) -> DataFrame:
+                    models: DataFrame | None = None) -> DataFrame:
     """Latest scores of labelled transactions with label, merchant and split.
 
     ``splits`` keeps only those splits and ``models`` (a table of
     ``model_id``) only those models; both filters run on the inputs before
-    any shuffle.  The model filter is a broadcast semi-join unless
-    ``broadcast_models`` is false (a model table too large to broadcast).
+    any shuffle.
     """
     if splits is not None:
         model_score = model_score.where(in_splits(F.col(key), splits, seed))
         card_txn = card_txn.where(in_splits(F.col(key), splits, seed))
     if models is not None:
         ids = models.select("model_id")
-        model_score = model_score.join(F.broadcast(ids) if broadcast_models else ids, "model_id", "left_semi")
+        model_score = model_score.join(ids, "model_id", "left_semi")
     scores = latest_scores(model_score, key)
     labels = transaction_labels(card_txn, key, label_col, seed)
     return scores.join(labels, on=key, how="inner")

@@ -3,9 +3,7 @@ threshold choice and the three reports.
 
 Every plan starts from the latest score per (model, transaction) joined to
 the transaction's label and split (:func:`rarewatch.operators.scores.labelled_scores`).
-Joins to per-model tables broadcast them while the registry is small
-(:func:`rarewatch.plans.common.registry_is_small`), and leave the strategy to
-the planner beyond that.
+The planner picks the joins to per-model tables by their size.
 """
 
 from __future__ import annotations
@@ -32,8 +30,7 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 decision of every latest score at its model's stored threshold
     (0.5 when none); labelled or not."""
     scores = latest_scores(common.model_score(spark, data_dir))
-    t = common.per_model_side(_thresholds(spark, data_dir).select("model_id", "threshold"),
-                              common.registry_is_small(spark, data_dir))
+    t = _thresholds(spark, data_dir).select("model_id", "threshold")
     return scores.join(t, on="model_id", how="left").select(
         "model_id", "txn_id", "p1",
         decide("p1", F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD))).alias("decision"),
@@ -54,7 +51,7 @@ def _counts_at(rows: DataFrame, threshold_col: str, prefix: str = "") -> list:
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split TP, TN, FP and FN at each registered model's stored
     threshold; zeros for a model without test rows."""
-    models = common.per_model_side(_thresholds(spark, data_dir), common.registry_is_small(spark, data_dir))
+    models = _thresholds(spark, data_dir)
     test = common.scored_labels(spark, data_dir, splits=("test",))
     counts = test.join(models.select("model_id", "threshold"), on="model_id").groupBy("model_id").agg(
         *_counts_at(test, "threshold")
@@ -72,8 +69,7 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_curves(spark: SparkSession, data_dir: str, splits=EVAL_SPLITS) -> DataFrame:
     """The exact threshold curve per model and split, with rates."""
     rows = common.scored_labels(spark, data_dir, splits=tuple(splits))
-    small = common.registry_is_small(spark, data_dir)
-    return curves.curve_rates(curves.threshold_curve(rows, ["model_id", "split"], broadcast_groups=small))
+    return curves.curve_rates(curves.threshold_curve(rows, ["model_id", "split"]))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +127,7 @@ def decision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("t_predict_tuned", F.lit(DEFAULT_THRESHOLD)).alias("t_predict_tuned"),
     )
     test = common.scored_labels(spark, data_dir, splits=("test",))
-    small = common.registry_is_small(spark, data_dir)
-    counts = test.join(common.per_model_side(rules, small), on="model_id").groupBy("model_id").agg(
+    counts = test.join(rules, on="model_id").groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *_counts_at(test, "t_predict", "predict_"),
         *_counts_at(test, "t_predict_tuned", "predict_tuned_"),
@@ -277,7 +272,7 @@ def metrics_by_merchant(spark: SparkSession, data_dir: str, model_name: str = "d
     """
     model = _thresholds(spark, data_dir).where(F.col("model_name") == model_name).select("model_id", "threshold")
     rows = common.scored_labels(spark, data_dir, models=model).where(F.col("merchant_id").isNotNull())
-    rows = rows.join(common.per_model_side(model, common.registry_is_small(spark, data_dir)), on="model_id")
+    rows = rows.join(model, on="model_id")
     counts = rows.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if((F.col("Class") == 1) & (F.col("p1") >= F.col("threshold"))).alias("tp"),
@@ -301,5 +296,4 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ROC AUC per model from quantile bins of the scores."""
     test = common.scored_labels(spark, data_dir, splits=("test",))
-    small = common.registry_is_small(spark, data_dir)
-    return curves.approx_roc_auc(test, ["model_id"], broadcast_groups=small).select("model_id", "roc_auc")
+    return curves.approx_roc_auc(test, ["model_id"]).select("model_id", "roc_auc")

@@ -14,6 +14,7 @@ from rarewatch.operators.prepare import LABEL_COL, prepare_scoring_rows
 from rarewatch.plans import common
 from rarewatch.plans.forests import FLAGSHIP_MODEL, load_model, prepared_rows
 from rarewatch.sources.csv import write_csv
+from rarewatch.sources.workspace import fresh_path
 
 SCORED_COLUMNS = ("p0", "p1", "predict")
 
@@ -33,6 +34,15 @@ def score_rows(feed: DataFrame, forest: forests.Forest, threshold: float | None
     return forests.score_with_forest(prepared, forest, threshold=threshold).drop("q")
 
 
+def write_scored(scored: DataFrame, path: str) -> DataFrame:
+    """Write ``scored`` as CSV at ``path`` and return its rows, running the forest
+    once: the rows are stored first, and both come from there."""
+    spark = scored.sparkSession
+    rows = common.write_table(spark, scored, fresh_path(spark, "out", "scored"))
+    write_csv(rows, path)
+    return rows
+
+
 def score_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL,
               output: str | None = None, threshold: float | None = None) -> DataFrame:
     """Score the whole feed with a saved forest and write the scored rows as
@@ -40,8 +50,7 @@ def score_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MOD
     stored one, e.g. to compare with a plain 0.5 rule."""
     forest = load_model(spark, data_dir, model_name)
     scored = score_rows(common.score_feed(spark, data_dir), forest, threshold)
-    write_csv(scored, output or common.output_path(spark, data_dir, "scored_feed", model_name))
-    return scored
+    return write_scored(scored, output or common.output_path(spark, data_dir, "scored_feed", model_name))
 
 
 def tuned_threshold(valid_scores: DataFrame, fallback: float = 0.5) -> float:
@@ -69,19 +78,20 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, model_name: str = F
         "txn_id", LABEL_COL, "p0", "p1", "predict",
         F.when(F.col("p1") >= F.lit(t), F.lit(1)).otherwise(F.lit(0)).alias("predict_tuned"),
     )
-    write_csv(out, output or common.output_path(spark, data_dir, "test_predictions", model_name))
-    return out
+    return write_scored(out, output or common.output_path(spark, data_dir, "test_predictions", model_name))
 
 
 def feed_label_metrics(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL) -> DataFrame:
     """Counts, rates and ROC AUC of a saved forest on feed transactions whose
     label is already known, each transaction once."""
     forest = load_model(spark, data_dir, model_name)
-    scored = score_rows(common.score_feed(spark, data_dir), forest)
-    labelled = scored.where(F.col(LABEL_COL).isin(0, 1)).groupBy("txn_id").agg(
+    known = prepare_scoring_rows(common.score_feed(spark, data_dir), features=forest.features)
+    scored = forests.score_with_forest(known.where(F.col(LABEL_COL).isin(0, 1)), forest)
+    labelled = scored.groupBy("txn_id").agg(
         F.min(LABEL_COL).alias("lo"), F.max(LABEL_COL).alias("hi"),
         F.max("p1").alias("p1"), F.max("predict").alias("predict"),
     ).where(F.col("lo") == F.col("hi")).select("txn_id", F.col("lo").alias(LABEL_COL), "p1", "predict")
+    labelled = common.write_table(spark, labelled, fresh_path(spark, "out", "labelled_feed"))
     y, d = F.col(LABEL_COL), F.col("predict")
     counts = labelled.agg(
         F.count(F.lit(1)).alias("rows"),

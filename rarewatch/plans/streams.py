@@ -1,5 +1,5 @@
 """Streaming plans over a data folder: each call starts a fresh stream in
-its own run folder and returns the final result once the feed is consumed."""
+its own run folder, unless it is given one, and returns the final result once the feed is consumed."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from rarewatch.sources.workspace import fresh_path
 from rarewatch.streaming import scoring as streams
 
 
-def score_stream_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL) -> DataFrame:
+def score_stream_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL,
+                     run: str | None = None) -> DataFrame:
     """Score the feed as a stream with a saved forest; return the appended
-    output table."""
+    output table.  A ``run`` folder used before resumes from its checkpoint."""
     forest = load_model(spark, data_dir, model_name)
-    run = fresh_path(spark, "streams", "score_stream")
+    run = run or fresh_path(spark, "streams", "score_stream")
     schema = common.score_feed(spark, data_dir).schema
     query = streams.score_stream(spark, table_path(data_dir, SCORE_FEED), schema, forest,
                                  f"{run}/output", f"{run}/checkpoint")

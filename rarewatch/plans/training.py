@@ -21,7 +21,6 @@ from __future__ import annotations
 import time
 from dataclasses import asdict, dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,8 @@ from rarewatch.operators.training import ForestParams
 from rarewatch.plans import common
 from rarewatch.plans.evaluation import comparison_rows
 from rarewatch.plans.forests import prefix_auc, stopping_point
-from rarewatch.sources import model_store
+from rarewatch.plans.scoring import tuned_threshold, write_scored
+from rarewatch.sources import model_store, tables
 from rarewatch.sources.csv import read_csv, write_csv
 from rarewatch.sources.workspace import data_key, fresh_path
 
@@ -66,10 +66,16 @@ class TrainedForest:
 
 
 def model_path(spark: SparkSession, data_dir: str, params: ForestParams, name: str = TRAINED_MODEL_NAME) -> str:
-    """Saved-model folder for these tables and the settings that shape the
-    trees (the aggregation memory does not, so it is not part of the key)."""
+    """Saved-model folder for these tables, as they are now, and the settings."""
+    return common.output_path(spark, data_dir, "models", f"{name}_{run_key(spark, data_dir, params)}")
+
+
+def run_key(spark: SparkSession, data_dir: str, params: ForestParams) -> str:
+    """Names what a forest depends on: the files of the labelled table and the
+    settings that shape the trees (the aggregation memory does not)."""
     shaping = {k: v for k, v in asdict(params).items() if k != "agg_memory_mb"}
-    return common.output_path(spark, data_dir, "models", f"{name}_{data_key(*shaping.values())}")
+    labelled = tables.table_path(data_dir, tables.CARD_TXN)
+    return data_key(model_store.input_version(spark, labelled), *shaping.values())
 
 
 def prepared_table(spark: SparkSession, data_dir: str, repartition: int = 0) -> DataFrame:
@@ -109,26 +115,11 @@ def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None =
     )
 
 
-def tuned_threshold(valid_scored: DataFrame, fallback: float = 0.5) -> float:
-    """F1-best validation threshold of ``p1``, ties to the higher; one
-    number, returned to the driver as a parameter of later plans.
-
-    The narrow (score, label) rows are kept in executor storage while the
-    curve plan reads them, so the forest scores each row once; they are
-    released as soon as the threshold is known.
-    """
-    scores = valid_scored.select("p1", LABEL_COL).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        curve = curves.curve_rates(curves.threshold_curve(scores, [], "p1", LABEL_COL))
-        row = curves.tune_threshold(curve, [], fallback).first()
-    finally:
-        scores.unpersist()
-    return fallback if row is None else float(row["f1_threshold"])
-
-
 def fit_and_save(spark: SparkSession, rows: DataFrame, features: list[str], params: ForestParams,
                  path: str, name: str = TRAINED_MODEL_NAME) -> TrainedForest:
-    """Fit on the train split, choose trees and threshold on valid, save."""
+    """Fit on the train split, choose trees and threshold on valid, and save as the
+    newest version of the model at ``path``."""
+    path = model_store.new_version(path)
     weights = sampling.class_weights(rows)
     w = {r[LABEL_COL]: r["weight"] for r in weights.collect()}
     train = sampling.weighted_rows(rows, weights)
@@ -172,7 +163,11 @@ def _now():
 
 
 def load_trained(spark: SparkSession, path: str) -> TrainedForest:
-    saved = model_store.load_forest(spark, path)
+    """The newest complete version of the model saved at ``path``."""
+    version = model_store.latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete model at {path}")
+    saved = model_store.load_forest(spark, version)
     return TrainedForest(saved, saved.threshold)
 
 
@@ -197,7 +192,7 @@ def rule_rows(test_scored: DataFrame, thresholds: dict[str, float]) -> DataFrame
     return stacked.select("*", *rates.rate_columns())
 
 
-def ranking_row(valid_scored: DataFrame, test_scored: DataFrame, valid_threshold: float) -> DataFrame:
+def ranking_row(test_scored: DataFrame, valid_threshold: float) -> DataFrame:
     """Test areas, four test optima and the validation F1 threshold, one row."""
     curve = curves.curve_rates(curves.threshold_curve(test_scored.withColumn("_one", F.lit(0)), ["_one"]))
     areas = curves.curve_areas(curve, ["_one"]).select("_one", "roc_auc", "pr_auc")
@@ -213,57 +208,75 @@ def ranking_row(valid_scored: DataFrame, test_scored: DataFrame, valid_threshold
     )
 
 
-def train_fraud_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(),
-                    repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
-    """Train, tune, save, score the test split and write predictions and
-    reports.  Returns the test predictions as written.
+def train_job(raw: DataFrame, model: str, output: str, params: ForestParams = ForestParams(),
+              repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
+    """Train on any labelled table: tune, save at ``model``, score the test split
+    and write predictions and reports below ``output``.  Returns the test
+    predictions as written.
 
+    ``raw`` needs the columns of a labelled export (``txn_id``, ``Class`` and
+    features); :func:`rarewatch.sources.csv.read_csv` reads one from CSV.
     ``repartition`` spreads the prepared rows round-robin over that many
     partitions before training; zero or less (the default) leaves the layout
     to the deduplication shuffle and adaptive execution, which sizes
     partitions by bytes rather than by a fixed count.
     """
-    raw = common.card_txn(spark, data_dir)
+    spark = raw.sparkSession
     prepare.require_label(raw)
-    rows = prepared_table(spark, data_dir, repartition)
+    rows = sampling.stratified_split(prepare.prepare_training_rows(raw))
+    rows = common.write_table(spark, prepare.rebalance(rows, repartition), fresh_path(spark, "out", "prepared"))
     features = prepare.feature_columns(rows.columns, passthrough=["split"])
 
-    def out(*parts: str) -> str:
-        return common.output_path(spark, data_dir, "train_job", *parts)
-
-    common.write_table(spark, profile.class_summary(rows), out("class_summary"))
-    common.write_table(spark, profile.partition_profile(rows, "prepared-and-rebalanced"), out("partition_profile"))
-    path = model_path(spark, data_dir, params, name)
-    trained = fit_and_save(spark, rows, features, params, path, name)
+    common.write_table(spark, profile.class_summary(rows), f"{output}/class_summary")
+    common.write_table(spark, profile.partition_profile(rows, "prepared"), f"{output}/partition_profile")
+    trained = fit_and_save(spark, rows, features, params, model, name)
     test = score_saved(rows.where(F.col("split") == "test"), trained)
     predictions = test.withColumn(
         "predict_tuned", F.when(F.col("p1") >= F.lit(trained.tuned_threshold), F.lit(1)).otherwise(F.lit(0))
     ).select(*rows.columns, "p0", "p1", "predict", "predict_tuned").drop("split")
-    write_csv(predictions, out("test_predictions"))
-    written = read_csv(spark, out("test_predictions"), predictions.schema)
+    write_csv(predictions, f"{output}/test_predictions")
+    written = read_csv(spark, f"{output}/test_predictions", predictions.schema)
     decisions = common.write_table(
         spark, rule_rows(written, {"predict": trained.saved.threshold, "predict_tuned": trained.tuned_threshold}),
-        out("decision_report"),
+        f"{output}/decision_report",
     )
-    valid = score_saved(rows.where(F.col("split") == "valid"), trained)
-    common.write_table(spark, ranking_row(valid, written, trained.tuned_threshold), out("ranking_report"))
+    common.write_table(spark, ranking_row(written, trained.tuned_threshold), f"{output}/ranking_report")
     common.write_table(spark, comparison_rows(decisions.withColumn("model_id", F.lit(trained.saved.metadata["model_id"]))),
-                       out("comparison_report"))
+                       f"{output}/comparison_report")
     return written
 
 
+def score_table(feed: DataFrame, model: str, output: str) -> DataFrame:
+    """Score any table that has the features of the forest saved at ``model``;
+    write the rows with ``p0``, ``p1`` and ``predict`` as CSV at ``output``."""
+    trained = load_trained(feed.sparkSession, model)
+    prepared = prepare.prepare_scoring_rows(feed, features=trained.saved.features)
+    return write_scored(score_saved(prepared, trained).drop("q"), output)
+
+
+def train_fraud_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(),
+                    repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
+    """:func:`train_job` on the labelled transactions of a data folder.  Each run
+    has an output folder of its own, so earlier results stay readable."""
+    run = fresh_path(spark, "out", data_key(data_dir), "train_job", run_key(spark, data_dir, params))
+    return train_job(common.card_txn(spark, data_dir), model_path(spark, data_dir, params, name), run, params,
+                     repartition, name)
+
+
 def trained_model(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> TrainedForest:
     """The forest the job saved for this data folder and these settings,
     trained now when none is saved yet."""
     path = model_path(spark, data_dir, params)
-    if not model_store.is_saved(spark, path):
+    if model_store.latest_version(spark, path) is None:
         train_fraud_job(spark, data_dir, params)
     return load_trained(spark, path)
 
 
 def fit_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved forest's metadata row."""
-    trained = trained_model(spark, data_dir)
+    """Fit the forest anew, save it as the newest version, and return its metadata row."""
+    rows = prepared_table(spark, data_dir)
+    features = prepare.feature_columns(rows.columns, passthrough=["split"])
+    trained = fit_and_save(spark, rows, features, ForestParams(), model_path(spark, data_dir, ForestParams()))
     return model_store.load_metadata(spark, trained.path).select(
         "features", "label_col", "weight_normal", "weight_fraud", "n_trees", "max_depth", "threshold"
     )
@@ -291,25 +304,21 @@ def trained_forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _test_scored(spark: SparkSession, data_dir: str, trained: TrainedForest) -> DataFrame:
-    rows = prepared_table(spark, data_dir)
-    return score_saved(rows.where(F.col("split") == "test"), trained)
+def _scored_split(spark: SparkSession, data_dir: str, split: str, trained: TrainedForest) -> DataFrame:
+    return score_saved(common.prepared_split(spark, data_dir, with_row_id=False, splits=(split,)), trained)
 
 
 def trained_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test counts and rates of the trained forest's stored and tuned rules."""
     trained = trained_model(spark, data_dir)
-    test = _test_scored(spark, data_dir, trained)
+    test = _scored_split(spark, data_dir, "test", trained)
     return rule_rows(test, {"predict": trained.saved.threshold, "predict_tuned": trained.tuned_threshold})
 
 
 def trained_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test areas and optima of the trained forest, one row."""
     trained = trained_model(spark, data_dir)
-    rows = prepared_table(spark, data_dir)
-    valid = score_saved(rows.where(F.col("split") == "valid"), trained)
-    test = score_saved(rows.where(F.col("split") == "test"), trained)
-    return ranking_row(valid, test, trained.tuned_threshold)
+    return ranking_row(_scored_split(spark, data_dir, "test", trained), trained.tuned_threshold)
 
 
 def score_feed_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +326,7 @@ def score_feed_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = trained_model(spark, data_dir)
     feed = prepare.prepare_scoring_rows(common.score_feed(spark, data_dir), features=trained.saved.features)
     scored = score_saved(feed, trained).select("txn_id", "received_at", "p0", "p1", "predict")
-    write_csv(scored, common.output_path(spark, data_dir, "scored_feed", TRAINED_MODEL_NAME))
-    return scored
+    return write_scored(scored, common.output_path(spark, data_dir, "scored_feed", TRAINED_MODEL_NAME))
 
 
 def export_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Jobs write only below the folder named by ``spark.checkpoint.dir`` (the
 cluster's shared checkpoint location), so executors on any host can read what
-another wrote.  Where the session names none, as in local tests, a fresh
-folder is made and registered as the checkpoint directory.
+another wrote.  Where a local session names none, a fresh folder is made and
+registered as the checkpoint directory; a cluster has to name one.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rarewatch-checkpoint-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

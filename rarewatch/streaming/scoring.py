@@ -1,7 +1,7 @@
 """Scoring the transaction feed as an unbounded stream.
 
-The feed folder is read with the Parquet file source, oldest files first, a
-bounded number of files per micro-batch.  Scoring is stateless and narrow
+The feed folder is read with the Parquet file source, oldest files first; a
+micro-batch takes all that is there, or as much as ``bytes_per_batch`` allows.  Scoring is stateless and narrow
 (clean, walk the forest, decide), so each micro-batch scales with its own
 size only.  Progress lives in the query's checkpoint: after a stop, a
 restart resumes at the first unprocessed file.
@@ -30,18 +30,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-def feed_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: str | None = None) -> DataFrame:
     """The feed as a stream, oldest files first.
 
     ``path`` is a folder of Parquet files (new files are picked up as they
     arrive) or a single file, which is watched through its folder with a
     name filter.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -58,14 +56,14 @@ def scored_stream(feed: DataFrame, forest: forests.Forest) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, feed_path: str, schema: StructType, forest: forests.Forest,
-                 output: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                 output: str, checkpoint: str, bytes_per_batch: str | None = None, available_now: bool = True):
     """Start the scoring stream; scored rows are appended to ``output``.
 
     With ``available_now`` the query processes what is there in
     micro-batches and stops; otherwise it keeps polling for new files.
     Returns the running query.
     """
-    scored = scored_stream(feed_stream(spark, feed_path, schema, files_per_batch), forest)
+    scored = scored_stream(feed_stream(spark, feed_path, schema, bytes_per_batch), forest)
     writer = (
         scored.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -76,9 +74,9 @@ def score_stream(spark: SparkSession, feed_path: str, schema: StructType, forest
 
 
 def hourly_alert_stream(spark: SparkSession, feed_path: str, schema: StructType, forest: forests.Forest,
-                        partials: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                        partials: str, checkpoint: str, bytes_per_batch: str | None = None, available_now: bool = True):
     """Start the alert-count stream writing per-batch partial counts."""
-    scored = scored_stream(feed_stream(spark, feed_path, schema, files_per_batch), forest)
+    scored = scored_stream(feed_stream(spark, feed_path, schema, bytes_per_batch), forest)
     keyed = scored.select(F.date_trunc("hour", F.col("received_at")).alias("hour"), "txn_id", "predict")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

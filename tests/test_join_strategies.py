@@ -1,16 +1,15 @@
-"""Per-model tables are broadcast only while the registry is small; beyond
-the limit the joins fall back to the planner's shuffle joins and give the
-same rows."""
+"""Joins to per-model tables give the same rows whether or not the planner may
+broadcast them."""
 
 from __future__ import annotations
 
 import pytest
 
-from rarewatch.plans import common, evaluation
+from rarewatch.plans import evaluation
 from rarewatch.plans import reference_sql as ref
 from tests.oracle import assert_same_rows
 
-REGISTRY_JOINS = {
+MODEL_JOINS = {
     "apply_threshold": (evaluation.apply_threshold, ref.APPLY_THRESHOLD_SQL),
     "confusion_counts": (evaluation.confusion_counts, ref.CONFUSION_COUNTS_SQL),
     "decision_report": (evaluation.decision_rows, ref.DECISION_REPORT_SQL),
@@ -21,8 +20,7 @@ REGISTRY_JOINS = {
 
 
 @pytest.fixture
-def no_size_broadcast(spark):
-    """Turn off size-based broadcasting, so only explicit hints broadcast."""
+def no_broadcast(spark):
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
@@ -35,30 +33,11 @@ def no_size_broadcast(spark):
             spark.conf.set(k, v)
 
 
-def _plan(df, capsys) -> str:
+@pytest.mark.parametrize("name", sorted(MODEL_JOINS))
+def test_shuffle_joins_give_the_same_rows(spark, odd_dir, no_broadcast, capsys, name):
+    query, sql = MODEL_JOINS[name]
+    df = query(spark, odd_dir)
     capsys.readouterr()
     df.explain()
-    return capsys.readouterr().out
-
-
-def test_small_registry_is_broadcast(spark, odd_dir, no_size_broadcast, capsys):
-    assert common.registry_is_small(spark, odd_dir)
-    assert "BroadcastHashJoin" in _plan(evaluation.apply_threshold(spark, odd_dir), capsys)
-
-
-@pytest.mark.parametrize("name", sorted(REGISTRY_JOINS))
-def test_large_registry_falls_back_to_shuffle_joins(spark, odd_dir, no_size_broadcast, capsys, monkeypatch, name):
-    monkeypatch.setattr(common, "REGISTRY_BROADCAST_LIMIT", 0)
-    assert not common.registry_is_small(spark, odd_dir)
-    query, sql = REGISTRY_JOINS[name]
-    df = query(spark, odd_dir)
-    assert "BroadcastHashJoin" not in _plan(df, capsys)
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
     assert_same_rows(df, odd_dir, sql)
-
-
-def test_approx_roc_auc_same_without_broadcast(spark, odd_dir, no_size_broadcast, capsys, monkeypatch):
-    broadcast = sorted(evaluation.approx_roc_auc(spark, odd_dir).collect())
-    monkeypatch.setattr(common, "REGISTRY_BROADCAST_LIMIT", 0)
-    df = evaluation.approx_roc_auc(spark, odd_dir)
-    assert "BroadcastHashJoin" not in _plan(df, capsys)
-    assert sorted(df.collect()) == broadcast
