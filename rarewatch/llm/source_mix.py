@@ -27,7 +27,7 @@ _EXACT = "decimal(38, 12)"
 def word_count(text: Column) -> Column:
     """Runs of characters other than space and the control characters 9 to 13."""
     plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
-    return F.size(F.filter(F.split(plain, " ", -1), lambda word: word != "")).cast("bigint")
+    return F.size(F.array_remove(F.split(plain, " ", -1), "")).cast("bigint")
 
 
 def source_targets(totals: DataFrame, weights: Sequence[int] = (5, 2, 1)) -> DataFrame:
