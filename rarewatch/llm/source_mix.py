@@ -25,9 +25,20 @@ _EXACT = "decimal(38, 12)"
 
 
 def word_count(text: Column) -> Column:
-    """Runs of characters other than space and the control characters 9 to 13."""
-    plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
-    return F.size(F.array_remove(F.split(plain, " ", -1), "")).cast("bigint")
+    """Runs of characters other than space and the control characters 9 to 13.
+
+    Every space becomes the pair tab and newline, which no longer occur otherwise;
+    taking out newline and tab between neighbours leaves one pair for each gap.  With
+    a space at both ends, a text has one gap more than words.  Replacing fixed
+    strings takes half the time of matching a pattern.
+    """
+    gaps = F.coalesce(text, F.lit(""))
+    for white in "\t\n\x0b\x0c\r":
+        gaps = F.replace(gaps, F.lit(white), F.lit(" "))
+    gaps = F.replace(F.concat(F.lit(" "), gaps, F.lit(" ")), F.lit(" "), F.lit("\t\n"))
+    gaps = F.replace(gaps, F.lit("\n\t"), F.lit(""))
+    without = F.replace(gaps, F.lit("\n"), F.lit(""))
+    return (F.octet_length(gaps) - F.octet_length(without) - 1).cast("bigint")
 
 
 def source_targets(totals: DataFrame, weights: Sequence[int] = (5, 2, 1)) -> DataFrame:
