@@ -203,7 +203,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     classes = frequency_classes(word_frequencies(docs, "text"))
     lines = stored(_lines(docs, classes, percent), "lines")
-    words = lines.select("node", "size", "parity0", "parity1", F.posexplode("prefix").alias("place", "word"))
+    # Copies of a line would only meet each other, so one of them stands for all.
+    different = lines.where(F.size("prefix") > 0).dropDuplicates(["node"])
+    words = different.select("node", "size", "parity0", "parity1", F.posexplode("prefix").alias("place", "word"))
     other = words.withColumnsRenamed(
         {"node": "node2", "size": "size2", "parity0": "other0", "parity1": "other1", "place": "place2", "word": "word2"}
     )
