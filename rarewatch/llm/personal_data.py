@@ -114,48 +114,64 @@ def _terms(text: Column) -> Column:
 def revealing_terms(
     protected: DataFrame, corpus: DataFrame, documents: int, threshold: float, least_contexts: int
 ) -> DataFrame:
-    """``(entity, term)`` where the term gives the entity away.
+    """``(text_key, term)`` where the term gives away an entity of that text.
 
     ``protected`` has ``text_key``, ``text`` and ``entities``; ``corpus`` has the
     ``text`` of all ``documents`` rows.  A pair needs ``least_contexts`` different
     words before the term, and one for every second text it stands in: copies of
     one text repeat their contexts and so are no evidence.
+
+    A word in many documents can't reveal an entity in few, whatever they share, so
+    only words rare enough for the entity are paired with it.
     """
-    words = protected.withColumn("word", _terms(F.col("text")))
-    in_context = F.transform(
-        "word", lambda w, i: F.struct(w.alias("term"), F.when(i > 0, F.get("word", i - 1)).alias("context"))
-    )
-    entity = F.explode(F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"]))))
-    by_entity = words.select("text_key", in_context.alias("pair"), entity.alias("entity"))
-    spread = by_entity.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    together = (
-        by_entity.select("entity", "text_key", F.explode("pair").alias("pair"))
-        .select("entity", "text_key", "pair.*")
-        .where(F.length("term") >= TERM_CHARS)
-        .groupBy("entity", "term", "text_key", "context")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("text_key").alias("texts"), F.count_distinct("context").alias("contexts"))
-        .where((F.col("contexts") >= least_contexts) & (2 * F.col("contexts") >= F.col("texts")))
+    texts = protected.groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities")
     )
-    rows_together = by_entity.select(
-        "entity", F.explode(F.array_distinct(F.transform("pair", lambda p: p["term"]))).alias("term")
-    )
-    rows_together = rows_together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_docs"))
+    values = F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"])))
+    texts = stored(texts.select("text_key", "copies", values.alias("values"), _terms(F.col("text")).alias("words")), "protected")
+    holders = texts.select("text_key", "copies", F.explode("values").alias("entity"))
+    spread = holders.groupBy("entity").agg(F.sum("copies").alias("entity_docs")).where(F.col("entity_docs") < documents)
+    spread = stored(spread, "entity-counts")
+    known = F.log(F.lit(float(documents)) / F.col("entity_docs"))
+    # What a word could share with an entity if it never stood without it.
+    at_most = F.log(F.lit(float(documents)) / F.col("term_docs"))
+    least_known = spread.agg(F.min(known)).first()[0] or 0.0
     term_docs = (
         corpus.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
         .where(F.length("term") >= TERM_CHARS)
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("term_docs"))
+        .where(at_most >= threshold * least_known)
+    )
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("words"))
+    in_context = F.arrays_zip(F.col("words").alias("term"), before.alias("context"))
+    rare = stored(
+        texts.select("text_key", F.inline(in_context).alias("term", "context"))
+        .where(F.length("term") >= TERM_CHARS)
+        .groupBy("text_key", "term")
+        .agg(F.collect_set("context").alias("contexts"))
+        .join(term_docs, "term"),
+        "rare-words",
+    )
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    pairs = (
+        rare.join(holders.join(spread, "entity"), "text_key")
+        .where(at_most >= threshold * known)
+        .select("entity", "term", "entity_docs", "term_docs", "copies", F.posexplode_outer("contexts").alias("place", "context"))
+        .groupBy("entity", "term", "entity_docs", "term_docs", "context")
+        .agg(F.sum(F.when(first, F.col("copies"))).alias("both_docs"), F.count_if(first).alias("texts"))
+        .groupBy("entity", "term", "entity_docs", "term_docs")
+        .agg(F.sum("both_docs").alias("both_docs"), F.sum("texts").alias("texts"), F.count("context").alias("contexts"))
     )
-    known = F.log(F.lit(float(documents)) / F.col("entity_docs"))
     shared = F.log(F.lit(float(documents)) * F.col("both_docs") / (F.col("entity_docs") * F.col("term_docs")))
+    revealing = pairs.where(
+        (F.col("contexts") >= least_contexts) & (2 * F.col("contexts") >= F.col("texts")) & (shared >= threshold * known)
+    )
     return (
-        together.join(rows_together, ["entity", "term"])
-        .join(spread, "entity")
-        .join(term_docs, "term")
-        .where((known > 0) & (shared >= threshold * known))
-        .select("entity", "term")
+        holders.join(revealing.select("entity", "term"), "entity")
+        .select("text_key", "term")
+        .join(rare, ["text_key", "term"], "left_semi")
+        .distinct()
     )
 
 
@@ -178,17 +194,15 @@ def find_personal_data(
     has_entity = F.size("entities") > 0
     found = stored(marked.select("id", "entities", F.when(has_entity, F.col("text")).alias("text")), "entities")
     protected = found.where("text is not null").withColumn("text_key", F.sha2("text", 256))
-    pairs = revealing_terms(protected, source, found.count(), threshold, least_contexts)
-    entity = F.explode(F.transform("entities", lambda e: F.lower(e["value"])))
     quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
     revealed = (
-        protected.select("text_key", entity.alias("entity"), _terms(F.col("text")).alias("words"))
-        .join(pairs, "entity")
-        .where(F.expr("array_contains(words, term)"))
+        revealing_terms(protected, source, found.count(), threshold, least_contexts)
         .groupBy("text_key")
         .agg(F.array_join(F.array_sort(F.collect_set(quoted)), "|").alias("any_term"))
     )
-    rows = found.withColumn("text_key", F.sha2("text", 256)).join(revealed, "text_key", "left")
+    # Rows without a text to look up are spread by id instead of sharing the null key.
+    key = F.coalesce(F.sha2("text", 256), F.xxhash64("id").cast("string"))
+    rows = found.withColumn("text_key", key).join(revealed, "text_key", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("any_term"), F.lit(r")(?![\p{L}\p{N}])"))
     rows = _matches(rows, "term", "text", pattern, F.col("any_term").isNotNull())
     free = F.filter(
