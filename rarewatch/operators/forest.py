@@ -7,16 +7,16 @@ most the split), ``left_child`` / ``right_child`` (-1 at a leaf),
 ``n_normal`` / ``n_fraud`` (weighted training counts) and ``gain``.
 
 A forest is model-sized: it does not grow with the data.  Scoring is a
-narrow ``mapInArrow`` stage: the node arrays are broadcast once per executor
-and every Arrow batch walks all trees with vectorised NumPy steps, so rows
-never shuffle or join against the node table.  (Compiling trees into nested
+narrow step: the node arrays are broadcast once per executor and every Arrow
+batch walks all trees with vectorised NumPy steps, so rows never shuffle or
+join against the node table.  (Compiling trees into nested
 ``CASE WHEN`` expressions was rejected: a forest of a few thousand nodes
 already passes the 64 KB limit of a generated Java method and slows the
 optimizer, and trained forests are far larger.)
 
-The walk returns each row's per-tree leaf probabilities; the forest score
-``q`` is always their sum in tree order divided by the tree count, so a
-prefix of ``k`` trees and the full forest are computed the same way.
+The forest score ``q`` is always the sum of leaf probabilities in tree order
+divided by the tree count, so a prefix of ``k`` trees and the full forest are
+computed the same way.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,15 +124,6 @@ def registered_models(fraud_model: DataFrame) -> list[tuple[int, str]]:
     return [(r["model_id"], r["model_name"]) for r in fraud_model.select("model_id", "model_name").collect()]
 
 
-def prefix_mean(probs: Column | str, k: int | Column) -> Column:
-    """Mean of the first ``k`` entries of a per-tree probability array,
-    summed left to right."""
-    arr = F.col(probs) if isinstance(probs, str) else probs
-    kk = F.lit(k) if isinstance(k, int) else k
-    total = F.aggregate(F.slice(arr, 1, kk), F.lit(0.0), lambda acc, x: acc + x)
-    return total / kk.cast("double")
-
-
 def correct_prior(q: Column, positive_weight: Column | float) -> Column:
     """Map a balanced-scale probability back to the real class ratio:
     ``q / (q + w (1 - q))``, 0 when ``q`` is 0.  Monotone in ``q``, so
@@ -153,8 +146,6 @@ def _forest_arrays(forest: Forest) -> dict:
     A split whose feature or value is missing compares as not true, so the
     row goes right, as a SQL ``CASE WHEN value <= split`` would.
     """
-    import numpy as np
-
     feature_pos = {f: i for i, f in enumerate(walk_features(forest))}
     leaf, feat, thr, left, right, prob, node_id, roots = [], [], [], [], [], [], [], []
     for t in forest.tree_ids:
@@ -189,8 +180,6 @@ def walk_forest(arrays: dict, x):
     leaf drop out of the active set.  Cost: trees x depth vector steps per
     batch.
     """
-    import numpy as np
-
     leaf, feat, thr = arrays["leaf"], arrays["feat"], arrays["thr"]
     left, right = arrays["left"], arrays["right"]
     n = x.shape[0]
@@ -215,21 +204,53 @@ def walk_forest(arrays: dict, x):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _present_features(df: DataFrame, forest: Forest) -> list[str]:
+    features = walk_features(forest)
+    missing = [f for f in features if f not in df.columns]
+    if missing:
+        raise ValueError(f"model {forest.model_id} needs features missing from the input: {missing}")
+    return features
+
+
+def _feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns]).astype(np.float64, copy=False)
+
+
+def _prefix_means(probs: np.ndarray) -> np.ndarray:
+    """Mean of the first 1, 2, ... trees of each row, summed in tree order."""
+    return np.cumsum(probs, axis=1) / np.arange(1, probs.shape[1] + 1)
+
+
+def forest_score(df: DataFrame, forest: Forest, trees_kept: int) -> Column:
+    """Mean leaf fraud probability of the first ``trees_kept`` trees.
+
+    Only the features go to Python and one number a row comes back.  Marked as
+    not deterministic, so that the planner never evaluates it twice for a row.
+    """
+    features = _present_features(df, forest)
+    arrays = _forest_arrays(forest)
+    arrays["roots"] = arrays["roots"][:trees_kept]
+    shared = df.sparkSession.sparkContext.broadcast(arrays)
+
+    def score(*columns: pa.Array) -> pa.Array:
+        arrays = shared.value
+        leaves = walk_forest(arrays, _feature_matrix(columns))
+        return pa.array(_prefix_means(arrays["prob"][leaves])[:, -1])
+
+    return F.arrow_udf(score, "double").asNondeterministic()(*[F.col(f) for f in features])
+
+
 def with_tree_probabilities(df: DataFrame, forest: Forest, name: str = TREE_PROBS,
-                            leaves: str | None = None) -> DataFrame:
+                            leaves: str | None = None, prefix_means: bool = False) -> DataFrame:
     """Append ``name``: each row's leaf fraud probability in every tree, in
-    tree order; with ``leaves``, also that column of leaf node ids.
+    tree order, or with ``prefix_means`` the mean of all trees up to each one;
+    with ``leaves``, also that column of leaf node ids.
 
     The node arrays are broadcast once per executor; each Arrow batch walks
     all trees with vectorised NumPy steps.  Rows pass through unchanged and
     nothing is shuffled.  Feature columns must be clean doubles.
     """
-    import pyarrow as pa
-
-    features = walk_features(forest)
-    missing = [f for f in features if f not in df.columns]
-    if missing:
-        raise ValueError(f"model {forest.model_id} needs features missing from the input: {missing}")
+    features = _present_features(df, forest)
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(_forest_arrays(forest))
     out_schema = StructType(list(df.schema.fields)).add(name, ArrayType(DoubleType(), False))
@@ -238,17 +259,14 @@ def with_tree_probabilities(df: DataFrame, forest: Forest, name: str = TREE_PROB
     n_trees = forest.n_trees
 
     def score(batches):
-        import numpy as np
-
         arrays = shared.value
         for b in batches:
             n = b.num_rows
-            x = np.empty((n, len(features)), dtype=np.float64)
-            for i, f in enumerate(features):
-                x[:, i] = b.column(f).to_numpy(zero_copy_only=False)
-            pos = walk_forest(arrays, x)
+            pos = walk_forest(arrays, _feature_matrix([b.column(f) for f in features]))
+            probs = arrays["prob"][pos]
+            values = _prefix_means(probs) if prefix_means else probs
             offsets = pa.array(np.arange(0, (n + 1) * n_trees, n_trees, dtype=np.int32))
-            cols = list(b.columns) + [pa.ListArray.from_arrays(offsets, pa.array(arrays["prob"][pos].ravel()))]
+            cols = list(b.columns) + [pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))]
             names = list(b.schema.names) + [name]
             if leaves:
                 cols.append(pa.ListArray.from_arrays(offsets, pa.array(arrays["node_id"][pos].ravel())))
@@ -259,7 +277,7 @@ def with_tree_probabilities(df: DataFrame, forest: Forest, name: str = TREE_PROB
 
 
 def score_with_forest(df: DataFrame, forest: Forest, trees_kept: int | None = None,
-                      threshold: float | None = None, keep_tree_probs: bool = False) -> DataFrame:
+                      threshold: float | None = None) -> DataFrame:
     """Append ``q``, ``p1`` (prior-corrected), ``p0`` and ``predict``.
 
     ``trees_kept`` scores with the first ``k`` trees only; ``threshold``
@@ -267,9 +285,8 @@ def score_with_forest(df: DataFrame, forest: Forest, trees_kept: int | None = No
     """
     k = forest.n_trees if trees_kept is None else int(trees_kept)
     t = forest.decision_threshold() if threshold is None else threshold
-    scored = with_tree_probabilities(df, forest, TREE_PROBS)
-    keep = [c for c in scored.columns if keep_tree_probs or c != TREE_PROBS]
-    with_q = scored.withColumn("q", prefix_mean(TREE_PROBS, k))
+    keep = df.columns
+    with_q = df.withColumn("q", forest_score(df, forest, k))
     with_p1 = with_q.withColumn("p1", correct_prior(F.col("q"), forest.positive_weight))
     return with_p1.select(
         *keep, "q",
@@ -295,11 +312,9 @@ def leaf_index(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
 def prefix_scores(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
     """One row per input row and prefix length ``k`` (1..trees): ``keep``
     columns, ``k`` and ``score`` = mean leaf probability of trees 0..k-1."""
-    n = forest.n_trees
     needed = [*keep, *[f for f in walk_features(forest) if f not in keep]]
-    probs = with_tree_probabilities(df.select(*needed), forest, TREE_PROBS)
-    scores = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: prefix_mean(F.col(TREE_PROBS), k))
-    return probs.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
+    means = with_tree_probabilities(df.select(*needed), forest, TREE_PROBS, prefix_means=True)
+    return means.select(*keep, F.posexplode(TREE_PROBS).alias("pos", "score")).select(
         *keep, (F.col("pos") + 1).cast("int").alias("k"), "score"
     )
 
