@@ -10,9 +10,12 @@ marked as well.  All of it is built-in column work.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarewatch.llm.components import component_roots
 from rarewatch.llm.spans import SPAN_TYPE
 from rarewatch.llm.tables import stored
 
@@ -28,6 +31,10 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Shortest word that is weighed.
 TERM_CHARS = 3
+#: Texts are near copies if they share so many hundredths of their pairs of words.
+COPY_PERCENT = 70
+#: Hash minima to a band, and bands; near copies have a band in common.
+BAND_ROWS, BANDS = 4, 20
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 
@@ -111,15 +118,46 @@ def _terms(text: Column) -> Column:
     return F.split(F.lower(text), _WORD_BREAK)
 
 
+def _originals(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(text_key, original)`` for the texts with a near copy that holds the same
+    entity; near copies have one ``original``.
+
+    Texts that share an entity and a band are each compared with the first of them,
+    so a group of copies costs no more than its size.
+    """
+    words = _terms(F.col("text"))
+    pairs = F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    paired = stored(texts.select("text_key", pairs.alias("pairs")), "word-pairs")
+    draw = random.Random(5)
+    seeds = F.array(*(F.lit(draw.getrandbits(63)) for _ in range(BAND_ROWS * BANDS)))
+    minima = F.transform(seeds, lambda seed: F.array_min(F.transform("pairs", lambda pair: pair.bitwiseXOR(seed))))
+    banded = paired.select("text_key", minima.alias("minima")).select(
+        "text_key", F.posexplode(F.array(*(F.xxhash64(F.slice("minima", 1 + b * BAND_ROWS, BAND_ROWS)) for b in range(BANDS))))
+    )
+    met = stored(banded.join(holders.select("text_key", "entity"), "text_key"), "bands")
+    first = met.groupBy("entity", "pos", "col").agg(F.min("text_key").alias("first"), F.count(F.lit(1)).alias("texts"))
+    met = met.join(first.where("texts > 1"), ["entity", "pos", "col"]).where("text_key != first")
+    common = F.size(F.array_intersect("pairs", "first_pairs"))
+    links = (
+        met.select("text_key", "first")
+        .distinct()
+        .join(paired, "text_key")
+        .join(paired.select(F.col("text_key").alias("first"), F.col("pairs").alias("first_pairs")), "first")
+        .where(100 * common >= COPY_PERCENT * (F.size("pairs") + F.size("first_pairs") - common))
+    )
+    roots = component_roots(links.select(F.col("text_key").alias("a"), F.col("first").alias("b")))
+    return roots.select(F.col("node").alias("text_key"), F.col("root").alias("original"))
+
+
 def revealing_terms(
-    protected: DataFrame, corpus: DataFrame, documents: int, threshold: float, least_contexts: int
+    protected: DataFrame, corpus: DataFrame, documents: int, threshold: float, least_texts: int
 ) -> DataFrame:
     """``(text_key, term)`` where the term gives away an entity of that text.
 
     ``protected`` has ``text_key``, ``text`` and ``entities``; ``corpus`` has the
-    ``text`` of all ``documents`` rows.  A pair needs ``least_contexts`` different
-    words before the term, and one for every second text it stands in: copies of
-    one text repeat their contexts and so are no evidence.
+    ``text`` of all ``documents`` rows.  A pair needs ``least_texts`` independent
+    texts that hold both.  Near copies count as one text: they repeat all their
+    words, whether or not these have to do with the entity.
 
     A word in many documents can't reveal an entity in few, whatever they share, so
     only words rare enough for the entity are paired with it.
@@ -128,45 +166,44 @@ def revealing_terms(
         F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities")
     )
     values = F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"])))
-    texts = stored(texts.select("text_key", "copies", values.alias("values"), _terms(F.col("text")).alias("words")), "protected")
+    texts = stored(texts.select("text_key", "copies", "text", values.alias("values")), "protected")
     holders = texts.select("text_key", "copies", F.explode("values").alias("entity"))
-    spread = holders.groupBy("entity").agg(F.sum("copies").alias("entity_docs")).where(F.col("entity_docs") < documents)
+    spread = (
+        holders.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), F.count(F.lit(1)).alias("texts"))
+        .where((F.col("entity_docs") < documents) & (F.col("texts") >= least_texts))
+        .drop("texts")
+    )
     spread = stored(spread, "entity-counts")
     known = F.log(F.lit(float(documents)) / F.col("entity_docs"))
+    least_known = spread.agg(F.min(known)).first()[0]
+    if least_known is None:
+        return texts.select("text_key", F.lit("").alias("term")).limit(0)
+    holders = stored(holders.join(spread, "entity"), "holders")
+    texts = stored(texts.select("text_key", "text").join(holders, "text_key", "left_semi"), "shared-entities")
+    holders = holders.join(_originals(texts, holders), "text_key", "left")
+    holders = holders.withColumn("original", F.coalesce("original", "text_key"))
     # What a word could share with an entity if it never stood without it.
     at_most = F.log(F.lit(float(documents)) / F.col("term_docs"))
-    least_known = spread.agg(F.min(known)).first()[0] or 0.0
+    term = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
     term_docs = (
-        corpus.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+        corpus.select(term)
         .where(F.length("term") >= TERM_CHARS)
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("term_docs"))
         .where(at_most >= threshold * least_known)
     )
-    before = F.concat(F.array(F.lit(None).cast("string")), F.col("words"))
-    in_context = F.arrays_zip(F.col("words").alias("term"), before.alias("context"))
-    rare = stored(
-        texts.select("text_key", F.inline(in_context).alias("term", "context"))
-        .where(F.length("term") >= TERM_CHARS)
-        .groupBy("text_key", "term")
-        .agg(F.collect_set("context").alias("contexts"))
-        .join(term_docs, "term"),
-        "rare-words",
-    )
-    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    rare = stored(texts.select("text_key", term).join(term_docs, "term"), "rare-words")
     pairs = (
-        rare.join(holders.join(spread, "entity"), "text_key")
+        rare.join(holders, "text_key")
         .where(at_most >= threshold * known)
-        .select("entity", "term", "entity_docs", "term_docs", "copies", F.posexplode_outer("contexts").alias("place", "context"))
-        .groupBy("entity", "term", "entity_docs", "term_docs", "context")
-        .agg(F.sum(F.when(first, F.col("copies"))).alias("both_docs"), F.count_if(first).alias("texts"))
+        .groupBy("entity", "term", "entity_docs", "term_docs", "original")
+        .agg(F.sum("copies").alias("both_docs"))
         .groupBy("entity", "term", "entity_docs", "term_docs")
-        .agg(F.sum("both_docs").alias("both_docs"), F.sum("texts").alias("texts"), F.count("context").alias("contexts"))
+        .agg(F.sum("both_docs").alias("both_docs"), F.count(F.lit(1)).alias("texts"))
     )
     shared = F.log(F.lit(float(documents)) * F.col("both_docs") / (F.col("entity_docs") * F.col("term_docs")))
-    revealing = pairs.where(
-        (F.col("contexts") >= least_contexts) & (2 * F.col("contexts") >= F.col("texts")) & (shared >= threshold * known)
-    )
+    revealing = pairs.where((F.col("texts") >= least_texts) & (shared >= threshold * known))
     return (
         holders.join(revealing.select("entity", "term"), "entity")
         .select("text_key", "term")
@@ -180,7 +217,7 @@ def find_personal_data(
     id_col: str = "doc_id",
     text_col: str = "text",
     threshold: float = 0.9,
-    least_contexts: int = 3,
+    least_texts: int = 3,
 ) -> DataFrame:
     """``(id_col, spans)`` for every row: the entities, and as kind ``term`` the
     words of the same text that reveal one of them.
@@ -196,7 +233,7 @@ def find_personal_data(
     protected = found.where("text is not null").withColumn("text_key", F.sha2("text", 256))
     quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
     revealed = (
-        revealing_terms(protected, source, found.count(), threshold, least_contexts)
+        revealing_terms(protected, source, found.count(), threshold, least_texts)
         .groupBy("text_key")
         .agg(F.array_join(F.array_sort(F.collect_set(quoted)), "|").alias("any_term"))
     )
