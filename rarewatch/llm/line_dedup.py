@@ -8,14 +8,14 @@ then rule out most of those that meet, and full word sets confirm the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarewatch.llm.set_links import linked_components
+from rarewatch.llm.set_links import linked_components, similar_pairs
 from rarewatch.llm.tables import stored
 from rarewatch.llm.words import Words, byte_chunks, mix, split_words
 
@@ -26,6 +26,10 @@ COUNT_BITS = 20
 _LINE_BITS, _CLASS_BITS, _WORD_BITS = 16, 8, 40
 _WORD_MASK = np.uint64((1 << _WORD_BITS) - 1)
 _FILTER_BITS = 26
+#: Linked lines to a block; each pair of blocks is compared in a task of its own.
+_BLOCK = 512
+#: What puts lines in order, null ids last.
+_ORDER = ("no_id", "id", "text_key", "line")
 
 
 def word_frequencies(docs: DataFrame, text: str) -> np.ndarray:
@@ -196,8 +200,58 @@ def _filter_cell(nodes: np.ndarray) -> np.ndarray:
     return nodes & ((1 << _FILTER_BITS) - 1)
 
 
+def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The similar lines of each line in a pair of blocks: their number and the first."""
+
+    def compare(lines: pa.Table) -> pa.Table:
+        lines = lines.sort_by([(c, "ascending") for c in _ORDER])
+        linked = similar_pairs([np.frombuffer(m, dtype=np.uint64) for m in lines.column("members").to_pylist()], percent)
+        np.fill_diagonal(linked, False)
+        if not lines.column("within")[0].as_py():
+            own = lines.column("own").to_numpy()
+            linked &= own[:, None] != own[None]
+        links = linked.sum(axis=1)
+        found = np.flatnonzero(links)
+        earliest = lines.select(_ORDER).take(pa.array(linked[found].argmax(axis=1)))
+        return pa.table(
+            {"node": lines.column("node").take(pa.array(found)), "links": pa.array(links[found], pa.int64())}
+            | {c: earliest.column(c) for c in _ORDER}
+        )
+
+    return compare
+
+
+def _line_links(roots: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, links, earliest)``: how many distinct lines are similar to a line, and
+    where the first of them stands.
+
+    Similar lines share a root, but lines that share one need not be similar, so all
+    of them are compared.  Two lines alone under a root are known to be.
+    """
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("rows"))
+    linked = stored(roots.join(sizes, "root").join(first.select("node", "first"), "node"), "linked-lines")
+    two = linked.where("rows = 2")
+    ends = two.groupBy("root").agg(F.min("first").alias("earliest"))
+    alone = two.join(ends, "root").select("node", F.lit(1).cast("bigint").alias("links"), "earliest")
+    blocks = F.ceil(F.col("rows") / _BLOCK)
+    more = linked.where("rows > 2").withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+    more = more.select("root", "node", "own", "first.*", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
+    more = more.withColumns(
+        {"low": F.least("own", "other"), "high": F.greatest("own", "other"), "within": F.col("own") == F.col("other")}
+    )
+    id_type = first.schema["first"].dataType["id"].dataType.simpleString()
+    compared = (
+        more.join(sets, "node")
+        .groupBy("root", "low", "high")
+        .applyInArrow(_compare(percent), f"node bigint, links bigint, no_id boolean, id {id_type}, text_key bigint, line int")
+        .select("node", "links", F.struct(*_ORDER).alias("earliest"))
+    )
+    return alone.unionByName(compared).groupBy("node").agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``(id, text_key, lines)``: numbers of the lines to remove from each text.
+    """``(id, text_key, lines, links)``: numbers of the lines to remove from each text,
+    and how many distinct lines its own are similar to.
 
     ``docs`` has ``id``, ``text_key`` and ``text``.
     """
@@ -214,34 +268,45 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         "similar-lines",
     )
     placed = lines.select("id", "text_key", "line", "node")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line")
+    first = placed.groupBy("node").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows"))
+    first = first.withColumn("links", F.lit(0).cast("bigint"))
     if not candidates.isEmpty():
+        first = stored(first, "first-lines")
         sets = stored(_full_sets(docs, classes, candidates.select("node").distinct()), "line-sets")
-        roots = linked_components(candidates, sets, percent).withColumnRenamed("node", "linked")
-        placed = placed.join(roots, F.col("node") == F.col("linked"), "left")
-        placed = placed.withColumn("node", F.coalesce("root", "node")).drop("linked", "root")
-    order = F.struct(F.col("id").isNull(), "id", "text_key", "line")
-    first = placed.groupBy("node").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    later = placed.join(first.drop("rows"), "node").where(order != F.col("first"))
-    return later.groupBy("id", "text_key").agg(F.collect_set("line").alias("lines"))
+        links = _line_links(linked_components(candidates, sets, percent), first, sets, percent)
+        first = first.drop("links").join(links, "node", "left")
+        first = first.select("node", "rows", F.coalesce("links", F.lit(0)).alias("links"), F.least("first", "earliest").alias("first"))
+    found = placed.join(first.where("rows > 1 or links > 0").drop("rows"), "node")
+    found = found.select("id", "text_key", F.struct("line", "links", (order > F.col("first")).alias("later")).alias("found"))
+    # Repeated rows give the same lines again.
+    found = found.groupBy("id", "text_key").agg(F.collect_set("found").alias("found"))
+    return found.select(
+        "id",
+        "text_key",
+        F.transform(F.filter("found", lambda f: f["later"]), lambda f: f["line"]).alias("lines"),
+        F.aggregate("found", F.lit(0).cast("bigint"), lambda total, f: total + f["links"]).alias("links"),
+    )
 
 
 def drop_repeated_lines(
     docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with the counts
-    ``n_lines`` and ``n_removed``.
+    ``n_lines``, ``n_removed`` and ``n_links``.
 
     Lines end at ``\\n``.  Two lines are linked if the distinct words of both, in
-    lower case, number at least ``percent`` hundredths of those of either.  Of
-    lines that links lead to, the first stays: that of the smallest id, null ids
-    last, and there of the smallest line number.  Lines without words stay.  Rows
+    lower case, number at least ``percent`` hundredths of those of either.  A line
+    goes if it is linked to an earlier one itself; a chain of links is not enough.
+    Lines are in order of id, null ids last, and there of line number.  ``n_links``
+    adds up how many other distinct lines each line is linked to.  Lines without words stay.  Rows
     that agree in id and text are treated alike, so repeated rows keep their lines
-    together.  A null text stays null.  Columns of ``docs`` named ``n_lines`` or
-    ``n_removed`` are replaced.
+    together.  A null text stays null.  Columns of ``docs`` named like the counts
+    are replaced.
     """
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     removed = repeated_lines(source, percent).withColumnsRenamed(
-        {"id": "_id", "text_key": "_text_key", "lines": "_lines"}
+        {"id": "_id", "text_key": "_text_key", "lines": "_lines", "links": "_links"}
     )
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
     parts = F.split(text_col, "\n", -1)
@@ -250,8 +315,9 @@ def drop_repeated_lines(
         *(
             F.when(F.col("_lines").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else c
             for c in docs.columns
-            if c not in ("n_lines", "n_removed")
+            if c not in ("n_lines", "n_removed", "n_links")
         ),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_removed"),
+        F.coalesce("_links", F.lit(0)).alias("n_links"),
     )

@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
-    return drop_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+    return drop_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "n_links", "text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

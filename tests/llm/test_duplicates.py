@@ -22,6 +22,10 @@ def edited(words: list[str], changes: int, seed: int) -> list[str]:
     return words
 
 
+def similar(a: frozenset, b: frozenset) -> bool:
+    return bool(a) and 100 * len(a & b) >= 80 * len(a | b)
+
+
 @pytest.fixture(scope="module")
 def rows():
     base = prose(1, 120)
@@ -58,13 +62,30 @@ def test_lines_equal_all_pairs(spark):
         texts.append("\n".join([*lines, "", "  ", "the same line", f"own line {k}"]))
     rows = [(i, t) for i, t in enumerate([*texts, None, "", "\n\n", "The  SAME line\n"])]
     lines = [(i, n, line) for i, t in rows for n, line in enumerate((t or "").split("\n"))]
-    roots = components([frozenset(lowered_words(line)) for _, _, line in lines], 80)
-    expected = {i: [] for i, _ in rows}
+    sets = [frozenset(lowered_words(line)) for _, _, line in lines]
+    expected, links = {i: [] for i, _ in rows}, dict.fromkeys(range(len(rows)), 0)
     for k, (i, _, line) in enumerate(lines):
-        if roots[k] == k:
+        if not any(similar(sets[k], earlier) for earlier in sets[:k]):
             expected[i].append(line)
+        links[i] += sum(similar(sets[k], other) for other in set(sets) - {sets[k]})
     for r in drop_repeated_lines(table(spark, rows)).collect():
         assert r["text"] == (None if rows[r["doc_id"]][1] is None else "\n".join(expected[r["doc_id"]]))
+        assert r["n_links"] == links[r["doc_id"]]
+
+
+def test_a_chain_of_similar_lines_removes_only_direct_matches(spark):
+    words = [f"w{k}" for k in range(20)]
+    between = ["x0", "x1", *words[2:]]
+    last = ["x0", "x1", "x2", "x3", *words[4:]]
+    found = drop_repeated_lines(table(spark, [(k, " ".join(w)) for k, w in enumerate([words, last, between])])).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_links"]) for r in found} == {0: (0, 1), 1: (0, 1), 2: (1, 2)}
+
+
+def test_lines_of_many_blocks_are_each_compared_once(spark):
+    base = [f"w{k}" for k in range(30)]
+    rows = [(k, " ".join([*base, f"own{k}"])) for k in range(1200)]
+    found = drop_repeated_lines(table(spark, rows)).collect()
+    assert {(r["doc_id"] > 0, r["n_removed"], r["n_links"]) for r in found} == {(False, 0, 1199), (True, 1, 1199)}
 
 
 def test_components_of_a_long_chain(spark):
