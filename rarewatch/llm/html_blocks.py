@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
@@ -31,6 +32,13 @@ FURNITURE_WORDS = {
     "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Of these, what may also stand around a whole article.
+WRAPPERS = {
+    "banner", "dialog", "fieldset", "form", "header", "modal", "notice", "notices", "popup", "promo", "search", "share",
+    "sharing", "sidebar", "signup", "social", "subscribe", "widget",
+}
+#: Wrappers in which an article element is often a teaser of another page.
+TEASERS = {"promo", "sidebar"}
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 PAGE = {"html", "body"}
@@ -39,10 +47,12 @@ PAGE = {"html", "body"}
 @dataclass
 class Block:
     """A run of text without a block border inside.  ``zone`` is -1 within page
-    furniture, 1 within an article and 0 elsewhere; ``home`` numbers the element
-    that holds the block."""
+    furniture, 1 within an article and 0 elsewhere; ``furniture`` names the elements
+    and class words that make it furniture; ``home`` numbers the element that holds
+    the block."""
 
     zone: int
+    furniture: frozenset[str]
     home: int
     heading: bool
     parts: list[str] = field(default_factory=list)
@@ -50,28 +60,46 @@ class Block:
     text: str = ""
 
 
-def _zone(tag: str, attributes: str, zone: int) -> int:
-    """The zone inside an element that stands in ``zone``."""
-    if zone < 0 or tag in FURNITURE:
-        return -1
+Place = tuple[int, frozenset[str]]
+
+
+def _place(tag: str, attributes: str, around: Place) -> Place:
+    """The zone inside an element, furniture aside, and the furniture it stands in."""
+    zone, furniture = around
     if _HIDDEN.search(attributes):
-        return -1
-    if tag == "header" and zone == 0:
-        return -1
+        return zone, furniture | {"hidden"}
+    if tag in FURNITURE or tag == "header" and zone == 0:
+        return zone, furniture | {tag}
     words: set[str] = set()
     if attributes and tag not in PAGE:
         for name, value in _NAMED.findall(attributes):
             if name.lower() != "style":
                 words.update(w.lower() for w in _NAME.findall(value))
-    if words & FURNITURE_WORDS and not (tag in ARTICLE and not words & {"comment", "comments"}):
-        return zone if words & ARTICLE_WORDS and "comment" not in words and "comments" not in words else -1
-    return 1 if tag in ARTICLE or words & ARTICLE_WORDS else zone
+    comment = bool(words & {"comment", "comments"})
+    if tag in ARTICLE and not comment:
+        return 1, furniture & {"hidden"} if tag == "main" else furniture - (WRAPPERS - TEASERS)
+    if words & FURNITURE_WORDS:
+        return (zone, furniture) if words & ARTICLE_WORDS and not comment else (zone, furniture | words & FURNITURE_WORDS)
+    return 1 if tag in ARTICLE or words & ARTICLE_WORDS else zone, furniture
+
+
+def _set_zones(blocks: list[Block]) -> None:
+    """Mark furniture.  A wrapper around most of the page's text tells nothing."""
+    visible = [block for block in blocks if block.furniture <= WRAPPERS]
+    held = Counter()
+    for block in visible:
+        held.update(dict.fromkeys(block.furniture, len(block.text)))
+    half = sum(len(block.text) for block in visible) / 2
+    around_all = {name for name, chars in held.items() if chars > half}
+    for block in blocks:
+        if block.furniture - around_all:
+            block.zone = -1
 
 
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.stack: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.stack: list[tuple[str, Place, int]] = [("", (0, frozenset()), 0)]
         self.open: dict[str, int] = {}
         self.elements = 0
         self.current: Block | None = None
@@ -83,9 +111,9 @@ class _Page:
         if self.current is None:
             if text.isspace():
                 return
-            _, zone, home = self.stack[-1]
+            _, place, home = self.stack[-1]
             heading = any(self.open.get(f"h{i}") for i in range(1, 7))
-            self.current = Block(zone, home, heading)
+            self.current = Block(*place, home, heading)
             self.blocks.append(self.current)
         self.current.parts.append(text)
         if self.open.get("a"):
@@ -104,9 +132,9 @@ class _Page:
                 self.end(tag)
         if tag in VOID or attributes.endswith("/") and tag in RAW:
             return
-        _, zone, home = self.stack[-1]
-        inside = _zone(tag, attributes, zone)
-        if inside != zone:
+        _, place, home = self.stack[-1]
+        inside = _place(tag, attributes, place)
+        if inside != place:
             self.end_block()
         if tag not in INLINE and tag != "p" and not re.fullmatch("h[1-6]", tag):
             self.elements += 1
@@ -120,9 +148,9 @@ class _Page:
         if not self.open.get(tag):
             return
         while True:
-            closed, zone, _ = self.stack.pop()
+            closed, place, _ = self.stack.pop()
             self.open[closed] -= 1
-            if zone != self.stack[-1][1]:
+            if place != self.stack[-1][1]:
                 self.end_block()
             if closed == tag:
                 return
@@ -168,4 +196,6 @@ def page_blocks(page: str) -> list[Block]:
             state.start(name, tag[3])
     for block in state.blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in state.blocks if block.text]
+    blocks = [block for block in state.blocks if block.text]
+    _set_zones(blocks)
+    return blocks

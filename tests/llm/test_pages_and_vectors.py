@@ -32,6 +32,23 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+STORY = [f"Paragraph {k} tells the reader of the page something new about the harbour." for k in range(4)]
+BODY = "".join(f"<p>{p}</p>" for p in STORY)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=aspnetForm><nav><a href=/>Home</a></nav><div>{BODY}</div><footer>Imprint</footer></form>",
+        "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in STORY) + "<div class=related>More to read</div>",
+        f"<div class=search><article>{BODY}</article></div><section id=comments><p>{'I liked this. ' * 60}</p></section>",
+        f"<div class='has-sidebar'><main>{BODY}</main></div><div class=cookie-notice>{'We value you. ' * 60}</div>",
+    ],
+)
+def test_an_article_inside_furniture_is_kept(page):
+    assert article_text(page) == "\n".join(STORY)
+
+
 def test_broken_markup_takes_linear_time():
     assert article_text("<div>" * 20_000 + "</p>" * 20_000 + "x") == "x"
     assert article_text("<a b='" * 5_000) is not None
