@@ -5,6 +5,7 @@ keeps the strings of its rows sorted.  A query's longest prefix match is a range
 of that array; dropping the last bit widens the range.  All trees drop bits
 together until they have gathered enough rows, whose distances are then exact.
 The rows are cut into segments with a forest each, so any number of them works.
+A forest holds each distinct vector once, so copies don't crowd out other rows.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from rarewatch.llm.tables import stored
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``share`` of a segment's rows is gathered for each query, at the least; a
-    larger share finds more true neighbours.  ``sample_rows`` vectors place the
+    """As many distinct vectors as ``share`` of a segment's rows are gathered for each
+    query, at the least; a larger share finds more true neighbours.  ``sample_rows`` vectors place the
     planes, and at most ``query_block`` queries are sent to all tasks at once."""
 
     trees: int = 64
@@ -102,20 +103,35 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     )
 
 
+def _distinct(ids: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct vectors, and the smallest ids of each, ``most`` of them: equal
+    distances go to the smaller id, so no others can be among the nearest."""
+    distinct, group = np.unique(points, axis=0, return_inverse=True)
+    order = np.lexsort((ids, group.ravel()))
+    starts = np.searchsorted(group.ravel()[order], np.arange(1, len(distinct)))
+    return distinct, [held[:most] for held in np.split(ids[order], starts)]
+
+
 def _search(asked: Broadcast, planes: Broadcast, k: int, settings: ForestSettings) -> Callable[[pa.Table], pa.Table]:
     """The ``k`` nearest rows of a segment for each of the queries ``asked``."""
 
     def search(segment: pa.Table) -> pa.Table:
         ids, points = segment.column("id").to_numpy(), _matrix(segment.column("vector"))
+        points, held = _distinct(ids, points, k + 1)
+        least_id = np.array([h[0] for h in held])
         forest = PrefixForest(points, planes.value, settings)
         query_ids, query_points = asked.value
-        least = min(len(ids), max(2 * k, math.ceil(settings.share * len(ids))))
+        least = min(len(points), max(2 * k, math.ceil(settings.share * len(ids))))
         answers: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query, point, near in zip(query_ids, query_points, forest.candidates(query_points, least), strict=True):
-            near = near[ids[near] != query]
             score = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], score))[:k]
-            answers.append((np.full(len(best), query), ids[near][best], score[best]))
+            # One vector more than asked for, as the first may be the query's own.
+            best = np.lexsort((least_id[near], score))[: k + 1]
+            found = [held[i] for i in near[best]]
+            score, found = np.repeat(score[best], [len(f) for f in found]), np.concatenate(found)
+            score, found = score[found != query], found[found != query]
+            best = np.lexsort((found, score))[:k]
+            answers.append((np.full(len(best), query), found[best], score[best]))
         columns = [np.concatenate(c) for c in zip(*answers, strict=True)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
@@ -145,7 +161,7 @@ def nearest_vectors(
     schema = "query_id bigint, vec_id bigint, score double"
     if not rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    planes = spark.sparkContext.broadcast(forest_planes(_matrix(sample.column("vector")), settings))
+    planes = spark.sparkContext.broadcast(forest_planes(np.unique(_matrix(sample.column("vector")), axis=0), settings))
     segments = math.ceil(rows / settings.segment_rows)
     segmented = usable.withColumn("segment", F.pmod(F.xxhash64("id"), F.lit(segments)))
     queries = usable.where(is_query)

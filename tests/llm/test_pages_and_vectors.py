@@ -90,3 +90,17 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
     assert nearest_vectors(table.limit(0), "true").isEmpty()
     assert nearest_vectors(table.where("vec_id < 3"), "true").count() == 6
+
+
+def test_copies_do_not_crowd_out_neighbours(spark):
+    others = np.random.default_rng(6).standard_normal((4000, 64))
+    # The queries lie on the side of the copies.
+    others = others[np.argsort(-others.sum(axis=1))]
+    points = np.concatenate([others, np.full((2000, 64), 0.5)])
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    hits = 0
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, "id < 100").collect()}
+    for query in range(100):
+        order = np.lexsort((np.arange(len(points)), np.sqrt(((points - points[query]) ** 2).sum(axis=1))))
+        hits += len({(query, int(i)) for i in order[order != query][:10]} & found)
+    assert hits >= 0.85 * 1000
