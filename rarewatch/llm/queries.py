@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.llm import personal_data, secret_scan
 from rarewatch.llm.byte_pairs import decode_texts, encode_texts, read_ranks
+from rarewatch.llm.hard_negatives import hard_negatives
 from rarewatch.llm.line_dedup import drop_repeated_lines
 from rarewatch.llm.main_text import extract_main_text
 from rarewatch.llm.max_entropy_lm import score_texts
 from rarewatch.llm.near_duplicates import near_duplicates
+from rarewatch.llm.periodic_runs import collapse_runs
 from rarewatch.llm.prefix_forest import nearest_vectors
 from rarewatch.llm.quality_rules import judge_quality
+from rarewatch.llm.repeated_passages import drop_repeated_passages
 from rarewatch.llm.source_mix import mix_sources
 from rarewatch.llm.spans import count_kind, listed
 from rarewatch.llm.tables import documents
@@ -99,3 +102,47 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _words_digest(text: str) -> Column:
+    """SHA-256 of the words of a text joined by one space; a null text has none."""
+    single = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
+    return F.sha2(F.coalesce(single, F.lit("")), 256)
+
+
+def passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of fifty words or more
+    that an earlier document holds, and a digest of the others."""
+    return drop_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The run that repeats its period most often in each document, with digests of
+    all its runs and of what is left when they are collapsed."""
+    # Whole products compare the exponents of two runs exactly.  The first stays on a tie.
+    strongest = F.aggregate(
+        "runs",
+        F.try_element_at("runs", F.lit(1)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.aggregate(lines, F.lit(""), lambda text, line: F.concat(text, line, F.lit("\n")))
+    found = collapse_runs(docs).withColumn("best", F.when(F.size("runs") > 0, strongest))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        _words_digest("text").alias("collapsed_sha256"),
+    )
+
+
+def label_negatives(vectors: DataFrame) -> DataFrame:
+    """Rows of other labels that score close to the nearest rows of the same label,
+    for every fiftieth embedding."""
+    return hard_negatives(vectors, "id % 50 = 0")

@@ -133,3 +133,30 @@ def shingle_set(values: np.ndarray, length: int) -> np.ndarray:
     if not len(values):
         return values
     return np.unique(sequence_values(values, min(length, len(values))))
+
+
+def rolling_values(values: np.ndarray, length: int) -> np.ndarray:
+    """Rabin-Karp value of every run of ``length`` neighbouring word values, taken
+    from running sums, so the work does not depend on ``length``."""
+    up, down = _powers.upto(len(values) + 1)
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    runs = total[length:] - total[: max(0, len(total) - length)]
+    return mix(runs * down[: len(runs)] + np.uint64(length))
+
+
+def texts_without(words: Words, removed: np.ndarray) -> pa.Array:
+    """The texts without the words marked in ``removed``; each goes with the white
+    space up to the next word, and all else stays as it is."""
+    chosen = np.flatnonzero(removed)
+    text = np.searchsorted(words.bounds, chosen, side="right") - 1
+    is_last = chosen + 1 == words.bounds[text + 1]
+    following = words.start[np.minimum(chosen + 1, max(0, len(words.start) - 1))]
+    change = np.zeros(len(words.codes) + 1, dtype=np.int8)
+    change[words.start[chosen]] += 1
+    change[np.where(is_last, words.offsets[text + 1], following)] -= 1
+    cut = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    lost = np.zeros(len(cut) + 1, dtype=np.int64)
+    np.cumsum(cut, out=lost[1:])
+    offsets = (words.offsets - lost[words.offsets]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(words.codes[~cut])])
