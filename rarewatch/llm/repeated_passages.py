@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.llm.tables import stored
@@ -48,15 +48,13 @@ def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(column).to_numpy(), pc.list_flatten(column).to_numpy().view(np.uint64)
 
 
-def _place(id_col: str) -> Column:
-    """Puts documents in order, null ids last."""
-    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
-
-
 def _in_several(table: DataFrame, value: str) -> DataFrame:
-    """``(value, first)``: values that stand in several documents, and the first of these."""
-    found = table.groupBy(value).agg(F.min(_place("id")).alias("first"), F.max(_place("id")).alias("last"))
-    return found.where(F.col("first") < F.col("last")).select(value, "first")
+    """``(value, first)``: values that stand in several documents, and the smallest id
+    of these; a null id comes last."""
+    found = table.groupBy(value).agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.count_if(F.col("id").isNull()).alias("unnamed")
+    )
+    return found.where("first < last or (first is not null and unnamed > 0)").select(value, "first")
 
 
 def _marks(docs: DataFrame, length: int) -> DataFrame:
@@ -89,7 +87,7 @@ def _shared_windows(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame
                 ids = batch.column(0).take(pa.array(text[order][new] + words.first_row))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(window[order][new].view(np.int64))], names=["id", "window"])
 
-    held = marks.groupBy("id").agg(F.collect_set("mark").alias("marks")).withColumnRenamed("id", "held_by")
+    held = marks.groupBy("id").agg(F.collect_list("mark").alias("marks")).withColumnRenamed("id", "held_by")
     both = docs.join(held, F.col("id").eqNullSafe(F.col("held_by"))).select("id", "text", "marks")
     return both.mapInArrow(cut, f"id {docs.schema['id'].dataType.simpleString()}, window bigint")
 
@@ -134,9 +132,10 @@ def drop_repeated_passages(
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = stored(_marks(source, length), "window-marks")
     shared = marks.join(_in_several(marks, "mark").select("mark"), "mark").select("id", "mark")
-    windows = stored(_shared_windows(source, shared, length), "shared-windows")
-    later = windows.join(_in_several(windows, "window"), "window").where(_place("id") > F.col("first"))
-    repeated = later.groupBy(F.col("id").alias("held_by")).agg(F.collect_set("window").alias("windows"))
+    # Not stored: in one plan, both joins with the texts share a single shuffle of them.
+    windows = _shared_windows(source, shared, length)
+    later = windows.join(_in_several(windows, "window"), "window").where("id > first or id is null")
+    repeated = later.groupBy(F.col("id").alias("held_by")).agg(F.collect_list("window").alias("windows"))
     both = source.join(repeated, F.col("id").eqNullSafe(F.col("held_by")), "left").select("id", "text", "windows")
     names = [id_col, "text", "n_words", "n_removed"]
     id_type = source.schema["id"].dataType.simpleString()
