@@ -48,13 +48,10 @@ def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(column).to_numpy(), pc.list_flatten(column).to_numpy().view(np.uint64)
 
 
-def _in_several(table: DataFrame, value: str) -> DataFrame:
-    """``(value, first)``: values that stand in several documents, and the smallest id
-    of these; a null id comes last."""
-    found = table.groupBy(value).agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.count_if(F.col("id").isNull()).alias("unnamed")
-    )
-    return found.where("first < last or (first is not null and unnamed > 0)").select(value, "first")
+def _in_several_documents(marks: DataFrame) -> DataFrame:
+    """The marks that rows of different ids have."""
+    ids = F.min("id").alias("first"), F.max("id").alias("last"), F.count_if(F.col("id").isNull()).alias("unnamed")
+    return marks.groupBy("mark").agg(*ids).where("first < last or (first is not null and unnamed > 0)").select("mark")
 
 
 def _marks(docs: DataFrame, length: int) -> DataFrame:
@@ -131,10 +128,11 @@ def drop_repeated_passages(
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = stored(_marks(source, length), "window-marks")
-    shared = marks.join(_in_several(marks, "mark").select("mark"), "mark").select("id", "mark")
+    shared = marks.join(_in_several_documents(marks), "mark").select("id", "mark")
     # Not stored: in one plan, both joins with the texts share a single shuffle of them.
     windows = _shared_windows(source, shared, length)
-    later = windows.join(_in_several(windows, "window"), "window").where("id > first or id is null")
+    first = windows.groupBy("window").agg(F.min("id").alias("first"))
+    later = windows.join(first, "window").where("id > first or (id is null and first is not null)")
     repeated = later.groupBy(F.col("id").alias("held_by")).agg(F.collect_list("window").alias("windows"))
     both = source.join(repeated, F.col("id").eqNullSafe(F.col("held_by")), "left").select("id", "text", "windows")
     names = [id_col, "text", "n_words", "n_removed"]
