@@ -40,9 +40,22 @@ def _drop_helper(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df if group_cols else df.drop(_ONE_GROUP)
 
 
+def range_of(edges: Column, value: Column, most: int) -> Column:
+    """How many of the sorted ``edges``, ``most`` at the most, lie below ``value``.
+
+    Found by halving, so the work per value is the logarithm of their number.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, most.bit_length())))])
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when(F.try_element_at(edges, at + step) < value, at + step).otherwise(at),
+    )
+
+
 def score_counts(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
-                 label: str = "Class") -> DataFrame:
+                 label: str = "Class", count: str | None = None) -> DataFrame:
     """One row per group and distinct score: ``a`` positives, ``b`` negatives.
+    A ``count`` column says how many rows each row stands for.
 
     Rows with a null score or a label other than 0/1 do not count.  Null
     scores are dropped after the aggregation (a group with no counted row),
@@ -51,15 +64,19 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
     """
     s, y = F.col(score), F.col(label)
     rows = df.where(y.isin(0, 1))
+    def number(chosen: Column) -> Column:
+        return F.count_if(chosen) if count is None else F.sum(F.when(chosen, F.col(count)).otherwise(F.lit(0)))
+
     counts = rows.groupBy(*group_cols, s.alias("threshold")).agg(
-        F.count_if(s.isNotNull() & (y == 1)).alias("a"),
-        F.count_if(s.isNotNull() & (y == 0)).alias("b"),
+        number(s.isNotNull() & (y == 1)).alias("a"),
+        number(s.isNotNull() & (y == 0)).alias("b"),
     )
     return counts.where((F.col("a") + F.col("b")) > 0)
 
 
 def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str = "p1",
-                    label: str = "Class", ranges: int | None = None, accuracy: int = 10000) -> DataFrame:
+                    label: str = "Class", ranges: int | None = None, accuracy: int = 10000,
+                    count: str | None = None) -> DataFrame:
     """The exact curve: per group and distinct score ``threshold``, the counts
     ``a``/``b`` at that score and ``tp``, ``fp``, ``tn``, ``fn``, ``P``, ``N``
     when flagging scores at or above it.
@@ -72,7 +89,7 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
     """
     ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df, g = _groups(df, group_cols)
-    counts = score_counts(df, g, score, label)
+    counts = score_counts(df, g, score, label, count)
     fractions = [i / ranges for i in range(1, ranges)]
     cut = (
         F.percentile_approx("threshold", fractions, accuracy)
@@ -80,7 +97,7 @@ def threshold_curve(df: DataFrame, group_cols: Sequence[str] = (), score: str =
     )
     edges = counts.groupBy(*g).agg(cut.alias("edges"))
     bucketed = counts.join(edges, on=g, how="inner").select(
-        *g, F.size(F.filter("edges", lambda e: e < F.col("threshold"))).alias("range_id"), "threshold", "a", "b",
+        *g, range_of(F.col("edges"), F.col("threshold"), ranges).alias("range_id"), "threshold", "a", "b",
     )
     range_totals = bucketed.groupBy(*g, "range_id").agg(F.sum("a").alias("ra"), F.sum("b").alias("rb"))
     whole = Window.partitionBy(*g)
@@ -196,6 +213,31 @@ def tune_threshold(curve: DataFrame, group_cols: Sequence[str] = (),
     )
 
 
+def capacity_thresholds(curve: DataFrame, group_cols: Sequence[str], per_mille: Sequence[int]) -> DataFrame:
+    """The lowest threshold that flags at most each share of a group's rows, and the
+    rows flagged and positives caught there.
+
+    Rows with one score are flagged together or not at all.  Where even the
+    highest score flags too many, ``threshold`` is null and nothing is flagged.
+    One aggregate over the curve answers all shares.
+    """
+    flagged, rows = F.col("tp") + F.col("fp"), F.col("P") + F.col("N")
+    point = F.struct("threshold", flagged.alias("reviewed"), F.col("tp").alias("caught"))
+    found = curve.groupBy(*group_cols).agg(
+        F.max("P").alias("positives"),
+        *[F.min(F.when(flagged * 1000 <= rows * share, point)).alias(f"at_{share}") for share in per_mille],
+    )
+    return found.select(*group_cols, F.inline(F.array(*[
+        F.struct(
+            F.lit(share).alias("per_mille"), F.col(f"at_{share}.threshold").alias("threshold"),
+            F.coalesce(f"at_{share}.reviewed", F.lit(0)).cast("bigint").alias("reviewed"),
+            F.coalesce(f"at_{share}.caught", F.lit(0)).cast("bigint").alias("caught"),
+            F.col("positives").cast("bigint").alias("positives"),
+        )
+        for share in per_mille
+    ])))
+
+
 def score_quantiles(df: DataFrame, group_cols: Sequence[str], score: str = "p1",
                     probabilities: Sequence[float] = tuple(i / 10 for i in range(1, 10)),
                     accuracy: int = 10000) -> DataFrame:
@@ -228,7 +270,7 @@ def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = (), score: str = "
     cut = F.percentile_approx(score, fractions, accuracy) if fractions else F.array().cast("array<double>")
     edges = rows.groupBy(*g).agg(cut.alias("edges"))
     binned = rows.join(edges, on=g, how="inner").select(
-        *g, F.size(F.filter("edges", lambda e: e < F.col(score))).alias("bin"), label
+        *g, range_of(F.col("edges"), F.col(score), bins).alias("bin"), label
     )
     per_bin = binned.groupBy(*g, "bin").agg(
         F.count_if(F.col(label) == 1).cast("double").alias("a"),

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from rarewatch.functions import rates
 from rarewatch.functions.rates import format_metric
 from rarewatch.operators import curve as curves
+from rarewatch.operators.paired import compare_areas
 from rarewatch.operators.scores import decide, latest_scores, model_thresholds
 from rarewatch.plans import common
+from rarewatch.sources.workspace import stored
 
 EVAL_SPLITS = ("valid", "test")
 RULES = ("predict", "predict_tuned")
@@ -119,14 +121,23 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test counts and rates of the stored and tuned rules, per model."""
+    """Test counts and rates of the stored and tuned rules, per model.
+
+    Scores and labels meet once: the joined rows of both splits are stored, and
+    the validation threshold and the test counts come from there.
+    """
     models = _thresholds(spark, data_dir).select("model_id", F.col("threshold").alias("t_predict"))
-    tuned = _tuned(spark, data_dir).select("model_id", F.col("f1_threshold").alias("t_predict_tuned"))
+    joined = common.scored_labels(spark, data_dir, splits=EVAL_SPLITS, models=models)
+    scored = stored(joined.select("model_id", "split", "Class", "p1"), "scored_labels")
+    valid = curves.curve_rates(curves.threshold_curve(scored.where(F.col("split") == "valid"), ["model_id"]))
+    tuned = curves.tune_threshold(valid, ["model_id"], DEFAULT_THRESHOLD).select(
+        "model_id", F.col("f1_threshold").alias("t_predict_tuned")
+    )
     rules = models.join(tuned, on="model_id", how="left").select(
         "model_id", "t_predict",
         F.coalesce("t_predict_tuned", F.lit(DEFAULT_THRESHOLD)).alias("t_predict_tuned"),
     )
-    test = common.scored_labels(spark, data_dir, splits=("test",))
+    test = scored.where(F.col("split") == "test")
     counts = test.join(rules, on="model_id").groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *_counts_at(test, "t_predict", "predict_"),
@@ -297,3 +308,32 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ROC AUC per model from quantile bins of the scores."""
     test = common.scored_labels(spark, data_dir, splits=("test",))
     return curves.approx_roc_auc(test, ["model_id"]).select("model_id", "roc_auc")
+
+
+def compare_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two registered models, both test ROC areas on the transactions that
+    both scored, and the standard error of their difference.
+
+    A difference of more than about two standard errors is unlikely to be chance.
+    """
+    models = common.fraud_model(spark, data_dir).select("model_id")
+    return compare_areas(common.scored_labels(spark, data_dir, splits=("test",), models=models), models)
+
+
+REVIEW_SHARES = (1, 5, 10, 50, 100)
+
+
+def review_capacity(spark: SparkSession, data_dir: str, per_mille=REVIEW_SHARES) -> DataFrame:
+    """What each model catches on the test split when reviewers can look at only so
+    many of a thousand transactions."""
+    models = common.fraud_model(spark, data_dir).select("model_id")
+    test = common.scored_labels(spark, data_dir, splits=("test",), models=models)
+    found = curves.capacity_thresholds(curves.threshold_curve(test, ["model_id"]), ["model_id"], per_mille)
+    asked = models.select("model_id", F.explode(F.array(*[F.lit(s) for s in per_mille])).alias("per_mille"))
+    caught, reviewed = F.coalesce("caught", F.lit(0)), F.coalesce("reviewed", F.lit(0))
+    return asked.join(found, ["model_id", "per_mille"], "left").select(
+        "model_id", "per_mille", "threshold",
+        reviewed.cast("bigint").alias("reviewed"), caught.cast("bigint").alias("caught"),
+        rates.safe_ratio(caught, reviewed).alias("precision"),
+        rates.safe_ratio(caught, F.coalesce("positives", F.lit(0))).alias("recall"),
+    )

@@ -533,3 +533,75 @@ SELECT model_id,
 FROM fraud_model, cols"""
 
 SCORED_CSV_ROUNDTRIP_SQL = DEDUP_ROWS_SQL
+
+# Every fraud is compared with every normal transaction that both models scored.
+COMPARE_MODEL_AUC_SQL = f"""WITH {_SCORED_CTE},
+pairs AS (SELECT a.model_id AS model_a, b.model_id AS model_b
+          FROM fraud_model a JOIN fraud_model b ON a.model_id < b.model_id),
+both_scored AS (
+  SELECT p.model_a, p.model_b, x.txn_id, x.Class, x.p1 AS pa, y.p1 AS pb
+  FROM pairs p JOIN ev x ON x.model_id = p.model_a AND x.split = 'test'
+  JOIN ev y ON y.model_id = p.model_b AND y.txn_id = x.txn_id),
+duels AS (
+  SELECT f.model_a, f.model_b, f.txn_id AS fraud, n.txn_id AS normal,
+         CASE WHEN f.pa > n.pa THEN 1.0 WHEN f.pa = n.pa THEN 0.5 ELSE 0.0 END AS won_a,
+         CASE WHEN f.pb > n.pb THEN 1.0 WHEN f.pb = n.pb THEN 0.5 ELSE 0.0 END AS won_b
+  FROM both_scored f JOIN both_scored n ON n.model_a = f.model_a AND n.model_b = f.model_b
+  WHERE f.Class = 1 AND n.Class = 0),
+of_fraud AS (SELECT model_a, model_b, avg(won_a) AS a, avg(won_b) AS b FROM duels GROUP BY model_a, model_b, fraud),
+of_normal AS (SELECT model_a, model_b, avg(won_a) AS a, avg(won_b) AS b FROM duels GROUP BY model_a, model_b, normal),
+fraud_side AS (SELECT model_a, model_b, avg(a) AS auc_a, avg(b) AS auc_b, var_samp(a - b) / count(*) AS v
+               FROM of_fraud GROUP BY model_a, model_b),
+normal_side AS (SELECT model_a, model_b, var_samp(a - b) / count(*) AS v FROM of_normal GROUP BY model_a, model_b),
+totals AS (SELECT model_a, model_b, count(*) FILTER (WHERE Class = 1) AS frauds,
+                  count(*) FILTER (WHERE Class = 0) AS normals FROM both_scored GROUP BY model_a, model_b)
+SELECT p.model_a, p.model_b, CAST(coalesce(t.frauds, 0) AS BIGINT) AS frauds,
+       CAST(coalesce(t.normals, 0) AS BIGINT) AS normals, f.auc_a, f.auc_b, sqrt(f.v + n.v) AS std_error
+FROM pairs p LEFT JOIN totals t ON t.model_a = p.model_a AND t.model_b = p.model_b
+LEFT JOIN fraud_side f ON f.model_a = p.model_a AND f.model_b = p.model_b
+LEFT JOIN normal_side n ON n.model_a = p.model_a AND n.model_b = p.model_b"""
+
+REVIEW_CAPACITY_SQL = f"""WITH {_CURVE_CTE},
+asked AS (SELECT m.model_id, s.per_mille FROM fraud_model m, (VALUES (1), (5), (10), (50), (100)) s(per_mille)),
+fitting AS (
+  SELECT a.model_id, a.per_mille, min(r.threshold) AS threshold, max(r.tp + r.fp) AS reviewed, max(r.tp) AS caught
+  FROM asked a JOIN running r ON r.model_id = a.model_id AND r.split = 'test'
+  WHERE (r.tp + r.fp) * 1000 <= (r.P + r.N) * a.per_mille GROUP BY a.model_id, a.per_mille),
+totals AS (SELECT model_id, max(P) AS P FROM running WHERE split = 'test' GROUP BY model_id)
+SELECT a.model_id, CAST(a.per_mille AS INTEGER) AS per_mille, f.threshold,
+       CAST(coalesce(f.reviewed, 0) AS BIGINT) AS reviewed, CAST(coalesce(f.caught, 0) AS BIGINT) AS caught,
+       CASE WHEN f.reviewed > 0 THEN f.caught / CAST(f.reviewed AS DOUBLE) ELSE 0.0 END AS precision,
+       CASE WHEN t.P > 0 THEN coalesce(f.caught, 0) / CAST(t.P AS DOUBLE) ELSE 0.0 END AS recall
+FROM asked a LEFT JOIN fitting f ON f.model_id = a.model_id AND f.per_mille = a.per_mille
+LEFT JOIN totals t ON t.model_id = a.model_id"""
+
+FEATURE_DRIFT_SQL = f"""WITH {_PREPARED_CTE},
+{_FEED_CTE},
+sides AS (
+  SELECT 'train' AS side, {_UNPIVOT_LIST} FROM split_rows WHERE split = 'train'
+  UNION ALL SELECT 'feed', {_UNPIVOT_LIST} FROM feed_rows),
+side_values AS (UNPIVOT sides ON {_UNPIVOT_LIST} INTO NAME feature VALUE value),
+counts AS (SELECT feature, value, count(*) FILTER (WHERE side = 'train') AS t, count(*) FILTER (WHERE side = 'feed') AS f
+           FROM side_values GROUP BY feature, value),
+cumulative AS (
+  SELECT feature, sum(t) OVER (PARTITION BY feature ORDER BY value) AS t, sum(f) OVER (PARTITION BY feature ORDER BY value) AS f,
+         sum(t) OVER (PARTITION BY feature) AS ts, sum(f) OVER (PARTITION BY feature) AS fs FROM counts)
+SELECT feature, CAST(max(ts) AS BIGINT) AS train_rows, CAST(max(fs) AS BIGINT) AS feed_rows,
+       max(abs(t / CAST(ts AS DOUBLE) - f / CAST(fs AS DOUBLE))) AS distance
+FROM cumulative GROUP BY feature"""
+
+
+def _kinds(column: str, text: bool) -> str:
+    number = _num(column) if text else column
+    # DuckDB's isnan misses NaNs with a non-default payload; their text is still 'nan'.
+    nan = f"lower(CAST({number} AS VARCHAR)) LIKE '%nan%'"
+    return (f"SELECT '{column}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {column} IS NULL) AS missing, "
+            f"count(*) FILTER (WHERE {nan}) AS not_a_number, count(*) FILTER (WHERE isinf({number})) AS infinite, "
+            f"count(*) FILTER (WHERE {column} IS NOT NULL AND {number} IS NULL) AS unreadable FROM card_txn")
+
+
+CLEANING_REPORT_SQL = " UNION ALL ".join([*[_kinds(c, False) for c in _RAW_FEATURES], _kinds("Amount", True), _kinds("Class", True)])
+
+ALERT_ONCE_STREAM_SQL = f"""WITH RECURSIVE {_FEED_SCORED_CTE}
+SELECT txn_id, min(received_at) AS alerted_at, arg_min(p1, received_at) AS p1
+FROM feed_scored WHERE p1 >= threshold GROUP BY txn_id"""

@@ -10,6 +10,7 @@ from rarewatch.plans.forests import FLAGSHIP_MODEL, load_model
 from rarewatch.sources.tables import SCORE_FEED, table_path
 from rarewatch.sources.workspace import fresh_path
 from rarewatch.streaming import scoring as streams
+from rarewatch.streaming.alerts import ALERT_SCHEMA, alert_stream
 
 
 def score_stream_job(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL,
@@ -35,3 +36,15 @@ def alert_stream_hourly(spark: SparkSession, data_dir: str, model_name: str = FL
                                         f"{run}/partials", f"{run}/checkpoint")
     query.awaitTermination()
     return streams.hourly_alerts(spark, f"{run}/partials")
+
+
+def alert_once_stream(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL,
+                      run: str | None = None) -> DataFrame:
+    """The first alert of every suspicious transaction in the feed read as a stream;
+    the table of alerts.  A ``run`` folder used before resumes from its checkpoint."""
+    forest = load_model(spark, data_dir, model_name)
+    run = run or fresh_path(spark, "streams", "alert_once")
+    schema = common.score_feed(spark, data_dir).schema
+    query = alert_stream(spark, table_path(data_dir, SCORE_FEED), schema, forest, f"{run}/alerts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/alerts")

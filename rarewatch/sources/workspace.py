@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBFOLDER = "rarewatch"
 
@@ -45,3 +45,11 @@ def data_key(*values: object) -> str:
     outputs that belong to that input."""
     text = "\x1f".join(str(v) for v in values)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written to a fresh path below the working folder and read back, for results
+    that several later steps read."""
+    path = fresh_path(df.sparkSession, "out", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

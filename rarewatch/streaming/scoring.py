@@ -77,7 +77,11 @@ def hourly_alert_stream(spark: SparkSession, feed_path: str, schema: StructType,
                         partials: str, checkpoint: str, bytes_per_batch: str | None = None, available_now: bool = True):
     """Start the alert-count stream writing per-batch partial counts."""
     scored = scored_stream(feed_stream(spark, feed_path, schema, bytes_per_batch), forest)
-    keyed = scored.select(F.date_trunc("hour", F.col("received_at")).alias("hour"), "txn_id", "predict")
+    # Truncated as wall-clock time: the session's time zone, and its summer time, have no say.
+    hour = F.col("received_at") - F.make_dt_interval(
+        mins=F.minute("received_at"), secs=F.extract(F.lit("SECOND"), F.col("received_at"))
+    )
+    keyed = scored.select(hour.alias("hour"), "txn_id", "predict")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("hour", "txn_id").agg(

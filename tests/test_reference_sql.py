@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from rarewatch.plans import evaluation, forests, preparation, scoring, streams
+from rarewatch.plans import evaluation, forests, monitoring, preparation, scoring, streams
 from rarewatch.plans import reference_sql as ref
 from tests.oracle import assert_same_rows
 
@@ -36,6 +36,10 @@ CASES = {
     "format_metrics": (evaluation.format_metrics, ref.FORMAT_METRICS_SQL),
     "model_leaderboard": (evaluation.model_leaderboard, ref.MODEL_LEADERBOARD_SQL),
     "metrics_by_merchant": (evaluation.metrics_by_merchant, ref.METRICS_BY_MERCHANT_SQL),
+    "compare_model_auc": (evaluation.compare_model_auc, ref.COMPARE_MODEL_AUC_SQL),
+    "review_capacity": (evaluation.review_capacity, ref.REVIEW_CAPACITY_SQL),
+    "cleaning_report": (monitoring.cleaning_report, ref.CLEANING_REPORT_SQL),
+    "feature_drift": (monitoring.feature_drift, ref.FEATURE_DRIFT_SQL),
     "forest_feature_importance": (forests.forest_feature_importance, ref.FOREST_FEATURE_IMPORTANCE_SQL),
     "forest_summary": (forests.forest_summary, ref.FOREST_SUMMARY_SQL),
 }
@@ -64,6 +68,7 @@ WALK_CASES = {
     "feed_label_metrics": (scoring.feed_label_metrics, ref.FEED_LABEL_METRICS_SQL),
     "score_stream_job": (streams.score_stream_job, ref.SCORE_STREAM_JOB_SQL),
     "alert_stream_hourly": (streams.alert_stream_hourly, ref.ALERT_STREAM_HOURLY_SQL),
+    "alert_once_stream": (streams.alert_once_stream, ref.ALERT_ONCE_STREAM_SQL),
     "require_label": (preparation.require_label, ref.REQUIRE_LABEL_SQL),
     "select_features": (preparation.select_features, ref.SELECT_FEATURES_SQL),
     "score_feed_model_check": (forests.score_feed_model_check, ref.SCORE_FEED_MODEL_CHECK_SQL),
