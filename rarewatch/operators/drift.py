@@ -28,22 +28,22 @@ def _range_edges(df: DataFrame, features: Sequence[str], ranges: int) -> list[li
     """Range edges of every feature at its approximate quantiles, from one pass over
     ``df``.  Their number depends on the settings only, never on the rows."""
     fractions = [k / ranges for k in range(1, ranges)]
-    cut = df.agg(*[F.percentile_approx(f, fractions, 10 * ranges) for f in features]).first()
+    cut = df.approxQuantile(list(features), fractions, 0.5 / ranges)
     infinity = float("inf")
     # An empty table has no quantiles; any edge will do.
     return [[-infinity, *sorted(set(edges or [0.0])), infinity] for edges in cut]
 
 
-def _values(df: DataFrame, features: Sequence[str], edges: list[list[float]], side: str) -> DataFrame:
-    """One row per value: ``feature``, ``value``, its ``range`` and the side it is from."""
+def _values(df: DataFrame, features: Sequence[str], edges: list[list[float]]) -> DataFrame:
+    """One row per value: ``side``, ``feature``, ``value`` and its ``range``."""
     ranges = [f"_range_{i}" for i in range(len(features))]
     placed = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=ranges).transform(df)
     return placed.select(
+        "side",
         F.inline(F.array(*[
             F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.col(r).cast("int").alias("range"))
             for f, r in zip(features, ranges, strict=True)
         ])),
-        F.lit(side).alias("side"),
     )
 
 
@@ -74,7 +74,7 @@ def _range_gaps(values: DataFrame) -> DataFrame:
     )
 
 
-def distribution_distance(reference: DataFrame, current: DataFrame, features: Sequence[str], ranges: int = 500) -> DataFrame:
+def distribution_distance(reference: DataFrame, current: DataFrame, features: Sequence[str], ranges: int = 200) -> DataFrame:
     """``(feature, reference_rows, current_rows, distance)`` for every feature.
 
     ``distance`` is the largest absolute difference, over all values, between the
@@ -82,9 +82,9 @@ def distribution_distance(reference: DataFrame, current: DataFrame, features: Se
     cleaned doubles (no null, no NaN), and repeated rows count each.  Both tables are
     read more than once.
     """
-    reference, current = (df.select(*[F.col(f).cast("double").alias(f) for f in features]) for df in (reference, current))
-    edges = _range_edges(current, features, ranges)
-    values = _values(reference, features, edges, "r").unionByName(_values(current, features, edges, "c"))
+    columns = [F.col(f).cast("double").alias(f) for f in features]
+    both = reference.select(F.lit("r").alias("side"), *columns).unionByName(current.select(F.lit("c").alias("side"), *columns))
+    values = _values(both, features, _range_edges(current.select(*columns), features, ranges))
     gaps = stored(_range_gaps(values), "range_gaps")
 
     still_open = gaps.where("bound > found").select("feature", "range", "r_start", "c_start", "r_rows", "c_rows")

@@ -28,7 +28,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_columns(common.card_txn(spark, data_dir).columns)
     train = common.prepared_split(spark, data_dir, with_row_id=False, splits=("train",))
     trained_on = stored(train.select(*features), "trained_on")
-    feed = prepare_scoring_rows(common.score_feed(spark, data_dir), with_row_id=False)
+    feed = stored(prepare_scoring_rows(common.score_feed(spark, data_dir), with_row_id=False).select(*features), "feed")
     return distribution_distance(trained_on, feed, features).select(
         "feature", F.col("reference_rows").alias("train_rows"), F.col("current_rows").alias("feed_rows"), "distance"
     )
