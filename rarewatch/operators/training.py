@@ -46,7 +46,12 @@ class ForestParams:
     mtries: int = -1
     seed: int = 42
     max_bins: int = 32
+    # Class weights may let the total weight grow to this many times the row count.
+    balance_cap: float = 10.0
+    # With early stopping, ``block_trees`` trees are fitted at a time, until the
+    # validation AUC of the forest so far has stalled.
     early_stopping: bool = False
+    block_trees: int = 20
     stopping_rounds: int = 5
     stopping_tolerance: float = 0.001
     # Per-task memory for split statistics.  More memory grows more nodes per

@@ -45,10 +45,13 @@ def leaf_index(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MO
 def prefix_auc(rows: DataFrame, forest: forests.Forest) -> DataFrame:
     """Validation ROC AUC of the first ``k`` trees for every ``k``: rows x
     trees prefix scores, aggregated to distinct scores per ``k`` before the
-    curve."""
+    curve.  Without validation rows every ``k`` has a null area."""
     scored = forests.prefix_scores(rows.where(F.col(LABEL_COL).isin(0, 1)), forest, [LABEL_COL])
     curve = curves.threshold_curve(scored, ["k"], score="score", label=LABEL_COL)
-    return curves.curve_areas(curve, ["k"]).select("k", F.col("rows").cast("bigint").alias("rows"), "roc_auc")
+    every_k = rows.sparkSession.range(1, forest.n_trees + 1).select(F.col("id").cast("int").alias("k"))
+    return every_k.join(curves.curve_areas(curve, ["k"]), "k", "left").select(
+        "k", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "roc_auc"
+    )
 
 
 def tree_prefix_auc(spark: SparkSession, data_dir: str, model_name: str = FLAGSHIP_MODEL) -> DataFrame:

@@ -467,9 +467,9 @@ prun AS (SELECT k, a, b,
                 sum(a) OVER (PARTITION BY k ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
                 sum(a) OVER (PARTITION BY k) AS P, sum(b) OVER (PARTITION BY k) AS N FROM pc),
 prefix_auc AS (
-  SELECT k, CAST(min(P) + min(N) AS BIGINT) AS rows,
+  SELECT t.k, coalesce(CAST(min(P) + min(N) AS BIGINT), 0) AS rows,
          CASE WHEN min(P) > 0 AND min(N) > 0 THEN sum(b * (2.0 * tp - a)) / (2.0 * min(P) * min(N)) END AS roc_auc
-  FROM prun GROUP BY k),
+  FROM (SELECT DISTINCT CAST(tree_id + 1 AS INTEGER) AS k FROM nodes) t LEFT JOIN prun ON prun.k = t.k GROUP BY t.k),
 m5 AS (SELECT k, roc_auc,
               CASE WHEN k >= 5 THEN avg(roc_auc) OVER (ORDER BY k ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) END AS m
        FROM prefix_auc),

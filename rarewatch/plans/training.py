@@ -10,8 +10,8 @@ predictions (CSV) and the decision, ranking and comparison reports.
 The ``trained_*`` plans report on the forest the job saved for a data
 folder, training it first if no complete model is saved there yet.
 
-Early stopping (keep the leading trees while validation ROC AUC improves by
-more than 0.1% over five rounds) is available but off by default: with a
+Early stopping (fit trees in blocks while validation ROC AUC improves by more
+than 0.1% over five rounds) is available but off by default: with a
 few dozen frauds in the validation split the AUC saturates within a dozen
 trees and the rule stops long before the forest reaches its test quality.
 """
@@ -19,8 +19,10 @@ trees and the rule stops long before the forest reaches its test quality.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +97,12 @@ def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None =
     """Append ``q``, ``p1``, ``p0`` and ``predict`` from a saved forest.
 
     With every fitted tree kept, the fitted pipeline scores (MLlib's own
-    broadcast model); with fewer, the node-table walk scores the kept
-    prefix.  Both average per-tree leaf probabilities.
+    broadcast model); with fewer, or with a forest stored as nodes only, the
+    node-table walk does.  Both average per-tree leaf probabilities.
     """
     saved = trained.saved
     t = saved.threshold if threshold is None else threshold
-    if saved.trees_kept == saved.trees_fitted:
+    if saved.pipeline is not None and saved.trees_kept == saved.trees_fitted:
         out = training.fraud_probability(saved.pipeline, df, "q")
     else:
         forest = trained.node_forest(df.sparkSession)
@@ -115,38 +117,63 @@ def score_saved(df: DataFrame, trained: TrainedForest, threshold: float | None =
     )
 
 
+def fit_balanced(rows: DataFrame, features: list[str], params: ForestParams,
+                 split: str | None = "train") -> tuple[PipelineModel, dict[int, float]]:
+    """Fit on the rows of ``split`` (all of them for None), with the weights that
+    balance the classes.  Returns the fitted pipeline and both weights."""
+    weights = sampling.class_weights(rows, split=split, max_growth=params.balance_cap)
+    pipeline = training.fit_forest(sampling.weighted_rows(rows, weights, split=split), features, params)
+    return pipeline, {r[LABEL_COL]: float(r["weight"]) for r in weights.collect()}
+
+
+def grow_until_stalled(rows: DataFrame, features: list[str], params: ForestParams, path: str,
+                       forest: forests.Forest) -> tuple[int, int, dict[int, float]]:
+    """Fit blocks of trees until the validation AUC of the forest so far stalls.
+
+    Each block's trees follow those before it in the node table at ``path`` and in
+    ``forest``, which ends with the kept trees.  Returns how many were kept and fitted, and the class weights.
+    """
+    spark, fitted = rows.sparkSession, 0
+    valid = rows.where(F.col("split") == "valid")
+    while True:
+        block = replace(params, n_trees=min(params.block_trees, params.n_trees - fitted), seed=params.seed + fitted)
+        pipeline, weights = fit_balanced(rows, features, block)
+        pipeline.write().overwrite().save(f"{path}/blocks/{fitted}")
+        nodes = training.trained_node_table(spark, f"{path}/blocks/{fitted}", features, forest.model_id)
+        nodes = nodes.withColumn("tree_id", F.col("tree_id") + F.lit(fitted))
+        model_store.save_nodes(nodes, path, add=True)
+        forests.add_nodes(forest, nodes)
+        fitted += block.n_trees
+        stop = stopping_point(prefix_auc(valid, forest), fitted, params.stopping_rounds, params.stopping_tolerance)
+        kept = int(stop.first()["trees_kept"])
+        if kept < fitted or fitted >= params.n_trees:
+            forest.trees = {t: forest.trees[t] for t in forest.tree_ids[:kept]}
+            return kept, fitted, weights
+
+
 def fit_and_save(spark: SparkSession, rows: DataFrame, features: list[str], params: ForestParams,
                  path: str, name: str = TRAINED_MODEL_NAME) -> TrainedForest:
     """Fit on the train split, choose trees and threshold on valid, and save as the
     newest version of the model at ``path``."""
     path = model_store.new_version(path)
-    weights = sampling.class_weights(rows)
-    w = {r[LABEL_COL]: r["weight"] for r in weights.collect()}
-    train = sampling.weighted_rows(rows, weights)
-    pipeline = training.fit_forest(train, features, params)
     model_id = model_store.model_id_for(path)
-    pipeline.write().overwrite().save(f"{path}/pipeline")
-    model_store.save_nodes(training.trained_node_table(spark, f"{path}/pipeline", features, model_id), path)
-    positive_weight = float(w[1]) / float(w[0])
-    valid = rows.where(F.col("split") == "valid")
-    kept = params.n_trees
-    forest = None
     if params.early_stopping:
-        full = forests.add_nodes(forests.Forest(model_id, features, positive_weight, None, model_name=name),
-                                 model_store.load_nodes(spark, path))
-        stop = stopping_point(prefix_auc(valid, full), full.n_trees, params.stopping_rounds,
-                              params.stopping_tolerance).first()
-        kept = int(stop["trees_kept"])
-        forest = forests.Forest(model_id, features, positive_weight, None, model_name=name)
-        forest.trees = {t: full.trees[t] for t in full.tree_ids[:kept]}
+        pipeline, forest = None, forests.Forest(model_id, features, 1.0, None, model_name=name)
+        kept, fitted, w = grow_until_stalled(rows, features, params, path, forest)
+        forest.positive_weight = w[1] / w[0]
+    else:
+        forest, kept, fitted = None, params.n_trees, params.n_trees
+        pipeline, w = fit_balanced(rows, features, params)
+        pipeline.write().overwrite().save(f"{path}/pipeline")
+        model_store.save_nodes(training.trained_node_table(spark, f"{path}/pipeline", features, model_id), path)
     meta = {
         "model_id": model_id, "model_name": name, "features": features, "label_col": LABEL_COL,
-        "weight_normal": float(w[0]), "weight_fraud": float(w[1]), "positive_weight": positive_weight,
-        "n_trees": kept, "trees_fitted": params.n_trees, "max_depth": params.max_depth, "threshold": None,
+        "weight_normal": w[0], "weight_fraud": w[1], "positive_weight": w[1] / w[0],
+        "n_trees": kept, "trees_fitted": fitted, "max_depth": params.max_depth, "threshold": None,
         "random_state": params.seed, "trained_at": None,
     }
     probe = TrainedForest(model_store.SavedForest(path, pipeline, meta), 0.5, forest)
-    threshold = tuned_threshold(score_saved(valid, probe))
+    threshold = tuned_threshold(score_saved(rows.where(F.col("split") == "valid"), probe))
     meta["threshold"] = threshold
     meta["trained_at"] = _now()
     model_store.save_metadata(spark, path, meta)
@@ -200,7 +227,9 @@ def ranking_row(test_scored: DataFrame, valid_threshold: float) -> DataFrame:
     optima = best.groupBy("_one").pivot("metric", list(curves.CURVE_METRICS)).agg(
         F.first("threshold").alias("threshold"), F.first("value").alias("value")
     )
-    out = areas.join(optima, "_one", "left")
+    # One row, also for an empty test split.
+    one = test_scored.sparkSession.range(1).select(F.lit(0).alias("_one"))
+    out = one.join(areas, "_one", "left").join(optima, "_one", "left")
     return out.select(
         "roc_auc", "pr_auc",
         *[F.col(f"{m}_{k}").alias(f"best_{m}_{k}") for m in curves.CURVE_METRICS for k in ("threshold", "value")],
@@ -208,14 +237,15 @@ def ranking_row(test_scored: DataFrame, valid_threshold: float) -> DataFrame:
     )
 
 
-def train_job(raw: DataFrame, model: str, output: str, params: ForestParams = ForestParams(),
-              repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
-    """Train on any labelled table: tune, save at ``model``, score the test split
-    and write predictions and reports below ``output``.  Returns the test
-    predictions as written.
+def train_job(raw: DataFrame, model: str, predictions: str, reports: str, params: ForestParams = ForestParams(),
+              repartition: int = 0, name: str = TRAINED_MODEL_NAME,
+              id_cols: Sequence[str] = prepare.ID_COLS) -> DataFrame:
+    """Train on any labelled table: tune, save at ``model``, score the test split,
+    write it as CSV at ``predictions`` and the reports below ``reports``.  Returns
+    the test predictions as written.  Old output at these paths is replaced.
 
-    ``raw`` needs the columns of a labelled export (``txn_id``, ``Class`` and
-    features); :func:`rarewatch.sources.csv.read_csv` reads one from CSV.
+    ``raw`` needs the columns of a labelled export: ``id_cols``, the first of which
+    decides the split, ``Class`` and features.  Without ``Class`` it fails before any job runs.
     ``repartition`` spreads the prepared rows round-robin over that many
     partitions before training; zero or less (the default) leaves the layout
     to the deduplication shuffle and adaptive execution, which sizes
@@ -223,44 +253,54 @@ def train_job(raw: DataFrame, model: str, output: str, params: ForestParams = Fo
     """
     spark = raw.sparkSession
     prepare.require_label(raw)
-    rows = sampling.stratified_split(prepare.prepare_training_rows(raw))
+    rows = sampling.stratified_split(prepare.prepare_training_rows(raw, id_cols=id_cols), key=id_cols[0])
     rows = common.write_table(spark, prepare.rebalance(rows, repartition), fresh_path(spark, "out", "prepared"))
-    features = prepare.feature_columns(rows.columns, passthrough=["split"])
+    features = prepare.feature_columns(rows.columns, id_cols=id_cols, passthrough=["split"])
 
-    common.write_table(spark, profile.class_summary(rows), f"{output}/class_summary")
-    common.write_table(spark, profile.partition_profile(rows, "prepared"), f"{output}/partition_profile")
+    common.write_table(spark, profile.class_summary(rows), f"{reports}/class_summary")
+    common.write_table(spark, profile.partition_profile(rows, "prepared"), f"{reports}/partition_profile")
     trained = fit_and_save(spark, rows, features, params, model, name)
     test = score_saved(rows.where(F.col("split") == "test"), trained)
-    predictions = test.withColumn(
+    scored = test.withColumn(
         "predict_tuned", F.when(F.col("p1") >= F.lit(trained.tuned_threshold), F.lit(1)).otherwise(F.lit(0))
     ).select(*rows.columns, "p0", "p1", "predict", "predict_tuned").drop("split")
-    write_csv(predictions, f"{output}/test_predictions")
-    written = read_csv(spark, f"{output}/test_predictions", predictions.schema)
+    write_csv(scored, predictions)
+    written = read_csv(spark, predictions, scored.schema)
     decisions = common.write_table(
         spark, rule_rows(written, {"predict": trained.saved.threshold, "predict_tuned": trained.tuned_threshold}),
-        f"{output}/decision_report",
+        f"{reports}/decision_report",
     )
-    common.write_table(spark, ranking_row(written, trained.tuned_threshold), f"{output}/ranking_report")
+    common.write_table(spark, ranking_row(written, trained.tuned_threshold), f"{reports}/ranking_report")
     common.write_table(spark, comparison_rows(decisions.withColumn("model_id", F.lit(trained.saved.metadata["model_id"]))),
-                       f"{output}/comparison_report")
+                       f"{reports}/comparison_report")
     return written
 
 
 def score_table(feed: DataFrame, model: str, output: str) -> DataFrame:
     """Score any table that has the features of the forest saved at ``model``;
-    write the rows with ``p0``, ``p1`` and ``predict`` as CSV at ``output``."""
+    write the rows with ``p0``, ``p1`` and ``predict`` as CSV at ``output``.
+
+    Features are found by name and cleaned; a missing one is an error.  Other
+    columns pass through as they are, and no row is dropped or merged.
+    """
     trained = load_trained(feed.sparkSession, model)
-    prepared = prepare.prepare_scoring_rows(feed, features=trained.saved.features)
+    features = trained.saved.features
+    others = [c for c in feed.columns if c not in features and c != LABEL_COL]
+    prepared = prepare.prepare_scoring_rows(feed, id_cols=(), passthrough=others, features=features)
+    missing = [f for f in features if f not in feed.columns]
+    if missing:
+        raise ValueError(f"model {trained.saved.metadata['model_name']} needs columns missing from the input: {missing}")
     return write_scored(score_saved(prepared, trained).drop("q"), output)
 
 
 def train_fraud_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(),
-                    repartition: int = 0, name: str = TRAINED_MODEL_NAME) -> DataFrame:
+                    repartition: int = 0, name: str = TRAINED_MODEL_NAME, output: str | None = None) -> DataFrame:
     """:func:`train_job` on the labelled transactions of a data folder.  Each run
-    has an output folder of its own, so earlier results stay readable."""
-    run = fresh_path(spark, "out", data_key(data_dir), "train_job", run_key(spark, data_dir, params))
-    return train_job(common.card_txn(spark, data_dir), model_path(spark, data_dir, params, name), run, params,
-                     repartition, name)
+    has an output folder of its own, so earlier results stay readable; a caller's
+    ``output`` folder is used again and again, and holds the last run only."""
+    run = output or fresh_path(spark, "out", data_key(data_dir), "train_job", run_key(spark, data_dir, params))
+    return train_job(common.card_txn(spark, data_dir), model_path(spark, data_dir, params, name),
+                     f"{run}/test_predictions", run, params, repartition, name)
 
 
 def trained_model(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> TrainedForest:
@@ -383,14 +423,11 @@ def forest_size_tradeoff(spark: SparkSession, data_dir: str, grid=SIZE_GRID) ->
     results = []
     for n_trees, depth in grid:
         params = replace(ForestParams(), n_trees=n_trees, max_depth=depth, early_stopping=False)
-        weights = sampling.class_weights(rows)
-        train = sampling.weighted_rows(rows, weights)
-        w = {r[LABEL_COL]: r["weight"] for r in weights.collect()}
         start = time.perf_counter()
-        pipeline = training.fit_forest(train, features, params)
+        pipeline, w = fit_balanced(rows, features, params)
         seconds = time.perf_counter() - start
         test = training.fraud_probability(pipeline, rows.where(F.col("split") == "test"), "q")
-        test = test.withColumn("p1", forests.correct_prior(F.col("q"), float(w[1]) / float(w[0])))
+        test = test.withColumn("p1", forests.correct_prior(F.col("q"), w[1] / w[0]))
         area = curves.curve_areas(curves.threshold_curve(test, [], "p1", LABEL_COL), []).first()
         results.append((n_trees, depth, float(seconds), area["roc_auc"], area["pr_auc"]))
     return spark.createDataFrame(results, "n_trees int, max_depth int, fit_seconds double, roc_auc double, pr_auc double")

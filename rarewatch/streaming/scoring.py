@@ -16,7 +16,7 @@ restart resumes at the first unprocessed file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,15 +73,17 @@ def score_stream(spark: SparkSession, feed_path: str, schema: StructType, forest
     return writer.start(output)
 
 
+def hour_of(name: str) -> Column:
+    """The hour that a wall-clock time falls in, whatever the session's time zone and
+    its summer time (``date_trunc`` would convert to that zone first)."""
+    return F.col(name) - F.make_dt_interval(mins=F.minute(name), secs=F.extract(F.lit("SECOND"), F.col(name)))
+
+
 def hourly_alert_stream(spark: SparkSession, feed_path: str, schema: StructType, forest: forests.Forest,
                         partials: str, checkpoint: str, bytes_per_batch: str | None = None, available_now: bool = True):
     """Start the alert-count stream writing per-batch partial counts."""
     scored = scored_stream(feed_stream(spark, feed_path, schema, bytes_per_batch), forest)
-    # Truncated as wall-clock time: the session's time zone, and its summer time, have no say.
-    hour = F.col("received_at") - F.make_dt_interval(
-        mins=F.minute("received_at"), secs=F.extract(F.lit("SECOND"), F.col("received_at"))
-    )
-    keyed = scored.select(hour.alias("hour"), "txn_id", "predict")
+    keyed = scored.select(hour_of("received_at").alias("hour"), "txn_id", "predict")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("hour", "txn_id").agg(

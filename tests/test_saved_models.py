@@ -22,7 +22,7 @@ def from_csv(spark, sf001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("own"))
     labelled = read_table(spark, sf001, "card_txn")
     write_csv(labelled, f"{folder}/export")
-    written = training.train_job(read_csv(spark, f"{folder}/export", labelled.schema), f"{folder}/model", f"{folder}/first", SMALL)
+    written = training.train_job(read_csv(spark, f"{folder}/export", labelled.schema), f"{folder}/model", f"{folder}/first", f"{folder}/reports", SMALL)
     return folder, written
 
 
@@ -42,7 +42,7 @@ def test_newest_complete_version_is_served(spark, sf001, from_csv):
     spark.range(1).write.parquet(f"{unfinished}/nodes")
     assert model_store.latest_version(spark, f"{folder}/model") == first
     other = ForestParams(n_trees=3, max_depth=3)
-    again = training.train_job(read_table(spark, sf001, "card_txn"), f"{folder}/model", f"{folder}/second", other)
+    again = training.train_job(read_table(spark, sf001, "card_txn"), f"{folder}/model", f"{folder}/second", f"{folder}/others", other)
     assert model_store.latest_version(spark, f"{folder}/model") > first
     assert training.load_trained(spark, f"{folder}/model").saved.trees_fitted == 3
     assert written.count() == again.count()
