@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
-_NAMED = re.compile(r"""\b(class|id|role|itemprop|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is no text of the page.
@@ -66,15 +66,15 @@ Place = tuple[int, frozenset[str]]
 def _place(tag: str, attributes: str, around: Place) -> Place:
     """The zone inside an element, furniture aside, and the furniture it stands in."""
     zone, furniture = around
-    if _HIDDEN.search(attributes):
+    named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in named or named.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(named.get("style", "")):
         return zone, furniture | {"hidden"}
     if tag in FURNITURE or tag == "header" and zone == 0:
         return zone, furniture | {tag}
     words: set[str] = set()
     if attributes and tag not in PAGE:
-        for name, value in _NAMED.findall(attributes):
-            if name.lower() != "style":
-                words.update(w.lower() for w in _NAME.findall(value))
+        for name in ("class", "id", "role", "itemprop"):
+            words.update(w.lower() for w in _NAME.findall(named.get(name, "")))
     comment = bool(words & {"comment", "comments"})
     if tag in ARTICLE and not comment:
         return 1, furniture & {"hidden"} if tag == "main" else furniture - (WRAPPERS - TEASERS)
@@ -164,7 +164,7 @@ def page_blocks(page: str) -> list[Block]:
     unclosed comment or script belongs to it, as in browsers.
     """
     state = _Page()
-    position = 0
+    position, last_end = 0, page.rfind(">")
     while position < len(page):
         opening = page.find("<", position)
         stop = len(page) if opening < 0 else opening
@@ -180,7 +180,8 @@ def page_blocks(page: str) -> list[Block]:
             closing = page.find(">", opening)
             position = len(page) if closing < 0 else closing + 1
             continue
-        tag = _TAG.match(page, opening) or _LOOSE_TAG.match(page, opening)
+        # Behind the last ">" no tag can end, and looking for one each time would take long.
+        tag = (_TAG.match(page, opening) or _LOOSE_TAG.match(page, opening)) if opening < last_end else None
         if tag is None:
             state.add_text("<")
             position = opening + 1

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 
+from rarewatch.llm.html_blocks import page_blocks
 from rarewatch.llm.main_text import article_text, cheapest_labels, extract_main_text
 from rarewatch.llm.prefix_forest import nearest_vectors
 
@@ -49,6 +51,25 @@ def test_an_article_inside_furniture_is_kept(page):
     assert article_text(page) == "\n".join(STORY)
 
 
+@pytest.mark.parametrize(
+    "attributes",
+    ["title='The hidden cost of ports'", 'data-state="not hidden"', "class='un-hidden'", "data-hidden=1", "aria-label='display: none'", "aria-hidden=false"],
+)
+def test_only_hidden_elements_are_hidden(attributes):
+    assert article_text(f"<article {attributes}>{BODY}</article>") == "\n".join(STORY)
+
+
+@pytest.mark.parametrize("attributes", ["hidden", "class=x hidden", "HIDDEN=''", "aria-hidden='true'", "style='display:none'"])
+def test_hidden_elements_are_left_out(attributes):
+    assert article_text(f"<article>{BODY}<div {attributes}><p>Not for readers, however long it is.</p></div></article>") == "\n".join(STORY)
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    page_blocks("<p>text</p>" + "<a href=x " * 100_000)
+    assert time.perf_counter() - start < 2
+
+
 def test_broken_markup_takes_linear_time():
     assert article_text("<div>" * 20_000 + "</p>" * 20_000 + "x") == "x"
     assert article_text("<a b='" * 5_000) is not None
