@@ -26,14 +26,16 @@ COUNT_BITS = 20
 _LINE_BITS, _CLASS_BITS, _WORD_BITS = 16, 8, 40
 _WORD_MASK = np.uint64((1 << _WORD_BITS) - 1)
 _FILTER_BITS = 26
+#: Long arrays travel in this many parts.
+_PARTS, _PARTS_SCHEMA = 64, "part int, cells binary"
 #: Linked lines to a block; each pair of blocks is compared in a task of its own.
 _BLOCK = 512
 #: What puts lines in order, null ids last.
 _ORDER = ("no_id", "id", "text_key", "line")
 
 
-def word_frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """How often the words of each cell stand in all texts."""
+def word_classes(docs: DataFrame, text: str) -> np.ndarray:
+    """How frequent the words of each cell are in all texts, as one byte a cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
@@ -41,11 +43,32 @@ def word_frequencies(docs: DataFrame, text: str) -> np.ndarray:
             for words in split_words(batch.column(0), lower=True):
                 cells = (words.values() >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
                 total += np.bincount(cells, minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**32 - 1).astype("<u4").tobytes()])], names=["n"])
+        yield _in_parts(np.minimum(total, 2**32 - 1).astype("<u4"))
 
-    counted = docs.select(text).mapInArrow(count, "n binary").rdd.map(lambda row: np.frombuffer(row.n, dtype="<u4"))
-    empty = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
-    return counted.treeAggregate(empty, _add_counts, _add_counts)
+    counted = docs.select(text).mapInArrow(count, _PARTS_SCHEMA)
+    return _combined(counted, "<u4", _add_counts, frequency_classes, np.zeros(1 << COUNT_BITS, dtype=np.uint8))
+
+
+def _in_parts(values: np.ndarray) -> pa.RecordBatch:
+    """A long array as rows ``(part, cells)``."""
+    parts = [part.tobytes() for part in np.split(values, _PARTS)]
+    return pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts)], names=["part", "cells"])
+
+
+def _combined(
+    parts: DataFrame,
+    kind: str,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    finish: Callable[[np.ndarray], np.ndarray],
+    result: np.ndarray,
+) -> np.ndarray:
+    """The arrays of all tasks combined part by part on the executors, so that the
+    driver gets the finished ``result`` once, whatever the number of tasks."""
+    rows = parts.rdd.map(lambda row: (row.part, np.frombuffer(row.cells, dtype=kind)))
+    size = len(result) // _PARTS
+    for part, cells in rows.reduceByKey(combine).mapValues(lambda cells: finish(cells).tobytes()).toLocalIterator():
+        result[part * size : (part + 1) * size] = np.frombuffer(cells, dtype=result.dtype)
+    return result
 
 
 def _add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -55,7 +78,7 @@ def _add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def frequency_classes(frequencies: np.ndarray) -> np.ndarray:
     """A frequency's place on a logarithmic scale of 0 to 255."""
-    return np.minimum(255, np.log2(frequencies.astype(np.float64) + 1) * 8).astype(np.uint64)
+    return np.minimum(255, np.log2(frequencies.astype(np.float64) + 1) * 8).astype(np.uint8)
 
 
 class LineSets:
@@ -71,7 +94,7 @@ class LineSets:
         before = np.searchsorted(breaks, starts[used])
         self.number = before - np.searchsorted(breaks, words.offsets[self.row])
         values = words.values()
-        place = classes[(values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+        place = classes[(values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
         low = place << np.uint64(_WORD_BITS) | values & _WORD_MASK
         ordered, lines = [], []
         for first in range(0, len(used), 1 << _LINE_BITS):
@@ -147,15 +170,15 @@ def _may_match(percent: int) -> Column:
     both; each of them turns one parity bit.  A shared word leaves as many words in
     common as stand behind it, and those before it in the longer prefix differ.
     """
-    both = F.col("size") + F.col("size2")
+    both = F.col("one.size") + F.col("other.size")
     most_different = both * (100 - percent) / (100 + percent)
-    parity = F.bit_count(F.col("parity0").bitwiseXOR(F.col("other0")))
-    parity += F.bit_count(F.col("parity1").bitwiseXOR(F.col("other1")))
+    parity = F.bit_count(F.col("one.parity0").bitwiseXOR(F.col("other.parity0")))
+    parity += F.bit_count(F.col("one.parity1").bitwiseXOR(F.col("other.parity1")))
     return (
-        (F.col("word") == F.col("word2"))
-        & (F.col("node") != F.col("node2"))
-        & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2"))
-        & (F.abs(F.col("place") - F.col("place2")) <= most_different)
+        (F.col("one.word") == F.col("other.word"))
+        & (F.col("one.node") != F.col("other.node"))
+        & (100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size"))
+        & (F.abs(F.col("one.place") - F.col("other.place")) <= most_different)
         & (parity <= most_different)
     )
 
@@ -170,14 +193,10 @@ def _full_sets(docs: DataFrame, classes: np.ndarray, nodes: DataFrame) -> DataFr
         seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         for batch in batches:
             seen[_filter_cell(batch.column(0).to_numpy())] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(seen).tobytes()])], names=["n"])
+        yield _in_parts(np.packbits(seen))
 
-    bitmap = (
-        nodes.coalesce(8)
-        .mapInArrow(mark, "n binary")
-        .rdd.map(lambda row: np.frombuffer(row.n, dtype=np.uint8))
-        .treeAggregate(np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8), np.bitwise_or, np.bitwise_or)
-    )
+    bitmap = np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8)
+    bitmap = _combined(nodes.coalesce(8).mapInArrow(mark, _PARTS_SCHEMA), "u1", np.bitwise_or, np.asarray, bitmap)
     shared = docs.sparkSession.sparkContext.broadcast((classes, bitmap))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,16 +274,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     ``docs`` has ``id``, ``text_key`` and ``text``.
     """
-    classes = frequency_classes(word_frequencies(docs, "text"))
+    classes = word_classes(docs, "text")
     lines = stored(_lines(docs, classes, percent), "lines")
     # Copies of a line would only meet each other, so one of them stands for all.
-    different = lines.where(F.size("prefix") > 0).dropDuplicates(["node"])
-    words = different.select("node", "size", "parity0", "parity1", F.posexplode("prefix").alias("place", "word"))
-    other = words.withColumnsRenamed(
-        {"node": "node2", "size": "size2", "parity0": "other0", "parity1": "other1", "place": "place2", "word": "word2"}
-    )
+    different = lines.where(F.size("prefix") > 0).select("node", "size", "parity0", "parity1", "prefix")
+    different = stored(different.dropDuplicates(["node"]), "distinct-lines")
+    held = different.select("node", "size", "parity0", "parity1", F.posexplode("prefix").alias("place", "word"))
+    # With the same columns on both sides, they read one shuffle, and a hot word can still be split.
+    words, other = held.alias("one"), held.alias("other")
     candidates = stored(
-        words.join(other, _may_match(percent), "left_semi").select(F.col("word").alias("bucket"), "node").distinct(),
+        words.join(other, _may_match(percent), "left_semi").select(F.col("one.word").alias("bucket"), "one.node").distinct(),
         "similar-lines",
     )
     placed = lines.select("id", "text_key", "line", "node")
