@@ -324,19 +324,22 @@ def drop_repeated_lines(
     are replaced.
     """
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    removed = repeated_lines(source, percent).withColumnsRenamed(
-        {"id": "_id", "text_key": "_text_key", "lines": "_lines", "links": "_links"}
-    )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
+    free = "_"
+    while any(c.startswith(free) for c in docs.columns):
+        free += "_"
+    found = ("id", "text_key", "lines", "links")
+    removed = repeated_lines(source, percent).withColumnsRenamed({c: free + c for c in found})
+    same_id, same_text, lines, links = (F.col(free + c) for c in found)
+    same = F.col(id_col).eqNullSafe(same_id) & (F.xxhash64(text_col) == same_text)
     parts = F.split(text_col, "\n", -1)
-    kept = F.filter(parts, lambda _, i: ~F.array_contains("_lines", i))
+    kept = F.filter(parts, lambda _, i: ~F.array_contains(lines, i))
     return docs.join(removed, same, "left").select(
         *(
-            F.when(F.col("_lines").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else c
+            F.when(lines.isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else c
             for c in docs.columns
             if c not in ("n_lines", "n_removed", "n_links")
         ),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_removed"),
-        F.coalesce("_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_removed"),
+        F.coalesce(links, F.lit(0)).alias("n_links"),
     )

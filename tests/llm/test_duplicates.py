@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rarewatch.llm.components import component_roots
 from rarewatch.llm.line_dedup import drop_repeated_lines
@@ -73,6 +74,16 @@ def test_lines_equal_all_pairs(spark):
         assert r["n_links"] == links[r["doc_id"]]
 
 
+def test_lines_of_a_table_whose_columns_have_inner_names(spark):
+    own = {c: F.lit("x") for c in ("_id", "_lines", "_links", "_text_key", "id", "line", "node", "__lines")}
+    docs = table(spark, [(1, "one and the same line"), (2, "one and the same line\nand another")]).withColumns(own)
+    found = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
+    assert {i: (r["text"], r["_lines"], r["n_removed"]) for i, r in found.items()} == {
+        1: ("one and the same line", "x", 0),
+        2: ("and another", "x", 1),
+    }
+
+
 def test_a_chain_of_similar_lines_removes_only_direct_matches(spark):
     words = [f"w{k}" for k in range(20)]
     between = ["x0", "x1", *words[2:]]
