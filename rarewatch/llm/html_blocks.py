@@ -17,13 +17,13 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "xmp", "noframes"}
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
-}
+}
 #: Elements that flow within a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr", "br",
-}
+}
 #: Elements and class words that hold something other than the article.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "fieldset"}
 FURNITURE_WORDS = {
@@ -31,12 +31,12 @@ FURNITURE_WORDS = {
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
-}
+}
 #: Of these, what may also stand around a whole article.
 WRAPPERS = {
     "banner", "dialog", "fieldset", "form", "header", "modal", "notice", "notices", "popup", "promo", "search", "share",
     "sharing", "sidebar", "signup", "social", "subscribe", "widget",
-}
+}
 #: Wrappers in which an article element is often a teaser of another page.
 TEASERS = {"promo", "sidebar"}
 ARTICLE = {"article", "main"}

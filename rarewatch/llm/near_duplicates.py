@@ -131,7 +131,7 @@ def near_duplicates(
     classes = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"),
         F.first("n_shingles").alias("size"),
-    )
+    )
     met = stored(classes.select("node", "size", "sketch", F.explode("buckets").alias("bucket")), "bands")
     other = met.withColumnsRenamed({"node": "node2", "size": "size2", "sketch": "sketch2", "bucket": "bucket2"})
     words = hasher.bits // 64

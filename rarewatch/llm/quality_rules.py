@@ -21,12 +21,12 @@ from rarewatch.llm.words import Words, mix, sequence_values, span_values, split_
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_upper", "n_marks", "n_digits", "n_lines", "n_unique",
-)
+)
 #: Features of the trees, and how each may move the chance that a text is good.
 MONOTONE = {
     "symbol_rate": -1, "repeat_rate": -1, "dup_line_rate": -1, "upper_rate": 0, "mark_rate": 0,
     "digit_rate": 0, "word_length": 0, "line_words": 0, "unique_rate": 0, "log_words": 0,
-}
+}
 REPEAT_WINDOW = 8
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -143,7 +143,7 @@ def features(counts: np.ndarray) -> np.ndarray:
             unique / some_words, np.log1p(words),
         ],
         axis=1,
-    )
+    )
 
 
 def passes_limits(counts: np.ndarray) -> np.ndarray:
