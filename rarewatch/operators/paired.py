@@ -19,8 +19,10 @@ PAIR = ("model_a", "model_b")
 
 def _two_of(items: Column, build) -> Column:
     """``build(a, b)`` for every two items, the one with the smaller ``model_id`` first."""
-    later = lambda a: F.filter(items, lambda b: b["model_id"] > a["model_id"])
-    return F.explode(F.flatten(F.transform(items, lambda a: F.transform(later(a), lambda b: build(a, b)))))
+    def with_later(a: Column) -> Column:
+        return F.transform(F.filter(items, lambda b: b["model_id"] > a["model_id"]), lambda b: build(a, b))
+
+    return F.explode(F.flatten(F.transform(items, with_later)))
 
 
 def scored_by_two(scores: DataFrame, key: str = "txn_id", label: str = "Class") -> DataFrame:
