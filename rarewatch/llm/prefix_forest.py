@@ -26,12 +26,14 @@ from rarewatch.llm.tables import stored
 @dataclass(frozen=True)
 class ForestSettings:
     """As many distinct vectors as ``share`` of a segment's rows are gathered for each
-    query, at the least; a larger share finds more true neighbours.  ``sample_rows`` vectors place the
-    planes, and at most ``query_block`` queries are sent to all tasks at once."""
+    query, and at least ``least_rows``; more of them find more true neighbours.
+    ``sample_rows`` vectors place the planes, and at most ``query_block`` queries are
+    on the driver and in the tasks at once."""
 
     trees: int = 64
     bits: int = 24
     share: float = 0.4
+    least_rows: int = 4_096
     segment_rows: int = 16_384
     sample_rows: int = 4_096
     query_block: int = 50_000
@@ -121,7 +123,7 @@ def _search(asked: Broadcast, planes: Broadcast, k: int, settings: ForestSetting
         least_id = np.array([h[0] for h in held])
         forest = PrefixForest(points, planes.value, settings)
         query_ids, query_points = asked.value
-        least = min(len(points), max(2 * k, math.ceil(settings.share * len(ids))))
+        least = min(len(points), max(2 * k, settings.least_rows, math.ceil(settings.share * len(ids))))
         answers: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query, point, near in zip(query_ids, query_points, forest.candidates(query_points, least), strict=True):
             score = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
@@ -168,10 +170,14 @@ def nearest_vectors(
     blocks = math.ceil(queries.count() / settings.query_block)
     found = None
     for block in range(blocks):
-        chosen = queries.where(F.pmod(F.hash("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
+        chosen = queries.where(F.pmod(F.hash("id"), F.lit(blocks)) == block).toArrow()
+        if not len(chosen):
+            continue
         asked = spark.sparkContext.broadcast((chosen.column("id").to_numpy(), _matrix(chosen.column("vector"))))
-
         part = segmented.groupBy("segment").applyInArrow(_search(asked, planes, k, settings), schema)
+        if blocks > 1:
+            part = stored(part, "neighbours")
+            asked.destroy()
         found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

@@ -11,7 +11,7 @@ import pytest
 
 from rarewatch.llm.html_blocks import page_blocks
 from rarewatch.llm.main_text import article_text, cheapest_labels, extract_main_text
-from rarewatch.llm.prefix_forest import nearest_vectors
+from rarewatch.llm.prefix_forest import ForestSettings, nearest_vectors
 
 PAGES = {
     None: "",
@@ -125,3 +125,16 @@ def test_copies_do_not_crowd_out_neighbours(spark):
         order = np.lexsort((np.arange(len(points)), np.sqrt(((points - points[query]) ** 2).sum(axis=1))))
         hits += len({(query, int(i)) for i in order[order != query][:10]} & found)
     assert hits >= 0.85 * 1000
+
+
+@pytest.mark.parametrize("rows", [500, 2000])
+def test_small_tables_are_searched_in_full(spark, rows):
+    # Directions without structure are the hardest case.
+    points = np.random.default_rng(rows).standard_normal((rows, 64))
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    settings = ForestSettings(query_block=7)
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_vectors(table, "id % 100 = 0", settings=settings).collect()}
+    assert len(found) == rows // 10
+    for query in range(0, rows, 100):
+        order = np.argsort(((points - points[query]) ** 2).sum(axis=1), kind="stable")
+        assert [found[query, rank] for rank in range(1, 11)] == [int(i) for i in order[order != query][:10]]
