@@ -159,8 +159,11 @@ def fit_quality(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", fi
     are left out.
     """
     labelled = labels.where(F.col("quality").isin(0, 1)).select(F.col(id_col), F.col("quality").alias("is_good"))
+    known = counts.join(labelled, id_col)
+    # Every partition sends its first rows to be sorted, so leave few to choose from.
+    share = min(1.0, 2 * fit_rows / max(known.count(), 1))
     sample = (
-        counts.join(labelled, id_col)
+        known.where(F.xxhash64(id_col) <= F.lit(int(share * (2**64 - 1)) - 2**63 if share < 1 else 2**63 - 1))
         .orderBy(F.xxhash64(id_col), id_col, "is_good", *COUNTS)
         .select("is_good", *COUNTS)
         .limit(fit_rows)
