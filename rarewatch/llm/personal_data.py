@@ -11,6 +11,7 @@ marked as well.  All of it is built-in column work.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ TERM_CHARS = 3
 COPY_PERCENT = 70
 #: Hash minima to a band, and bands; near copies have a band in common.
 BAND_ROWS, BANDS = 4, 20
+#: Matches whose lengths are added up together to place later ones.
+BLOCK = 256
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 
@@ -67,36 +70,59 @@ def _valid(spans: str, kind: str) -> Column:
     return F.col(spans)
 
 
+def _bound(value: Column, build: Callable[[Column], Column]) -> Column:
+    """``build(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), build), 1)
+
+
+def _sum(values: Column, first: Column, stop: Column) -> Column:
+    """Sum of ``values`` from place ``first`` up to, not including, ``stop``."""
+    return F.aggregate(
+        F.sequence(first, stop), F.lit(0).cast("bigint"), lambda t, i: t + F.when(i < stop, F.get(values, i)).otherwise(0)
+    )
+
+
+def _starts(sizes: Column) -> Column:
+    """The sum of all earlier ``sizes`` for each place, from sums of whole blocks and
+    of the places before it in its own block."""
+
+    def block_sums(s: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor(F.size(s) / BLOCK).cast("int"))
+        return F.transform(blocks, lambda b: _sum(s, b * BLOCK, F.least((b + 1) * BLOCK, F.size(s))))
+
+    def place(s: Column, blocks: Column) -> Column:
+        return F.transform(s, lambda _, i: F.get(blocks, F.floor(i / BLOCK).cast("int")) + _sum(s, i - i % BLOCK, i))
+
+    def block_starts(sums: Column) -> Column:
+        return F.transform(sums, lambda _, b: _sum(sums, F.lit(0), b))
+
+    return _bound(sizes, lambda s: _bound(_bound(block_sums(s), block_starts), lambda blocks: place(s, blocks)))
+
+
 def _matches(docs: DataFrame, kind: str, text: str, pattern: Column, present: Column) -> DataFrame:
     """``docs`` with ``_<kind>``: the matches as ``struct<kind, start, end, value>``.
 
     The pieces between matches and the matches themselves add up to the offsets.
     """
-    none = F.array().cast("array<string>")
-    found = docs.withColumns(
-        {
-            "_match": F.when(present, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(none),
-            "_between": F.when(present, F.split(text, pattern, -1)).otherwise(none),
-        }
-    ).withColumns(
-        {
-            "_match_size": F.transform("_match", lambda m: F.length(m)),
-            "_between_size": F.transform("_between", lambda m: F.length(m)),
-        }
+    pieces = F.struct(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("between")
     )
 
-    def chars(sizes: str, count: Column) -> Column:
-        return F.aggregate(F.slice(sizes, F.lit(1), count), F.lit(0).cast("bigint"), lambda t, n: t + n)
+    def spans(p: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.length(F.get(p["between"], i)).cast("bigint")
 
-    def span(match: Column, i: Column) -> Column:
-        start = chars("_between_size", i + 1) + chars("_match_size", i)
-        return F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), match.alias("value")
-        )
+        def span(starts: Column, match: Column, i: Column) -> Column:
+            start = F.get(starts, i) + before(i)
+            return F.struct(
+                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), match.alias("value")
+            )
 
-    return found.withColumn(f"_{kind}", F.transform("_match", span)).drop(
-        "_match", "_between", "_match_size", "_between_size"
-    )
+        sizes = F.transform(p["match"], lambda match, i: before(i) + F.length(match))
+        return _bound(_starts(sizes), lambda starts: F.transform(p["match"], lambda match, i: span(starts, match, i)))
+
+    none = F.array().cast("array<struct<kind: string, start: bigint, end: bigint, value: string>>")
+    return docs.withColumn(f"_{kind}", F.when(present, _bound(pieces, spans)).otherwise(none))
 
 
 def find_entities(docs: DataFrame, text: str) -> DataFrame:
@@ -125,8 +151,9 @@ def _originals(texts: DataFrame, holders: DataFrame) -> DataFrame:
     Texts that share an entity and a band are each compared with the first of them,
     so a group of copies costs no more than its size.
     """
-    words = _terms(F.col("text"))
-    pairs = F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    pairs = F.array_distinct(
+        _bound(_terms(F.col("text")), lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    )
     paired = stored(texts.select("text_key", pairs.alias("pairs")), "word-pairs")
     draw = random.Random(5)
     seeds = F.array(*(F.lit(draw.getrandbits(63)) for _ in range(BAND_ROWS * BANDS)))
