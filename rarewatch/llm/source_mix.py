@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarewatch.llm.tables import stored
+from rarewatch.llm.tables import free_name, stored
 
 #: Most times that a document, and so a source, is taken.
 MOST_COPIES = 3
@@ -233,11 +233,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), id_col:
     Rows that share an id must share their text and source, or each gets the
     copies of one of them.
     """
+    same_id, taken, copy = (free_name(docs, name) for name in ("same_id", "taken", "copy"))
     copies = (
         mix_sources(docs, weights, id_col)
         .where("copies > 0")
-        .groupBy(F.col(id_col).alias("_id"))
-        .agg((F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies"))
+        .groupBy(F.col(id_col).alias(same_id))
+        .agg((F.sum("copies") / F.count(F.lit(1))).cast("int").alias(taken))
     )
-    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col(same_id)))
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), taken))).select(*docs.columns)

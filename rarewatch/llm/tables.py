@@ -18,3 +18,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_path(frame.sparkSession, "corpus", name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
