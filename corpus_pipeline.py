@@ -2,6 +2,8 @@
 
 Each stage takes the session, the documents left by the stage before and the
 folder of tables, and returns the documents it keeps; the last returns token ids.
+Other columns of the documents pass through, whatever their names, and any may hold
+nulls.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from rarewatch.llm.near_duplicates import near_duplicates
 from rarewatch.llm.quality_rules import good_documents
 from rarewatch.llm.queries import RANK_FILE
 from rarewatch.llm.source_mix import mixed_documents, word_count
-from rarewatch.llm.tables import documents, stored
+from rarewatch.llm.tables import documents, free_name, stored
 from rarewatch.sources.tables import read_table
 
 
@@ -27,30 +29,36 @@ def _row_key() -> Column:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts go, repeated rows
+    are judged alike."""
     return good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one; those with no word left go."""
+    """Documents without lines that repeat an earlier one; those that lose their last
+    word go.  Null and empty texts stay, and repeated rows are cut alike."""
     cut = drop_repeated_lines(docs).where((F.col("n_removed") == 0) | (word_count(F.col("text")) > 0))
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    keyed = docs.withColumn("row_key", _row_key())
-    kept = near_duplicates(keyed, id_col="row_key").where("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    """One document of each group of near copies, and one of repeated rows.  Null and
+    empty texts are like no other and stay."""
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, _row_key())
+    kept = near_duplicates(keyed, id_col=key).where("kept").select(key)
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their shares."""
-    return mixed_documents(docs.withColumn("row_key", _row_key()), id_col="row_key").select(*docs.columns)
+    """Documents repeated or left out so that sources meet their shares.  A null
+    source is one of its own."""
+    key = free_name(docs, "row_key")
+    return mixed_documents(docs.withColumn(key, _row_key()), id_col=key).select(*docs.columns)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packed token ids of every document and their number."""
+    """Packed token ids of every document and their number; null texts have none."""
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     return encode_texts(docs, tokens).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
 
