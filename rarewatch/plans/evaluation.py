@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rarewatch.functions import rates
 from rarewatch.functions.rates import format_metric
 from rarewatch.operators import curve as curves
+from rarewatch.operators.calibration import calibrate, calibration_steps
 from rarewatch.operators.paired import compare_areas
 from rarewatch.operators.scores import decide, latest_scores, model_thresholds
 from rarewatch.plans import common
@@ -337,3 +338,10 @@ def review_capacity(spark: SparkSession, data_dir: str, per_mille=REVIEW_SHARES)
         rates.safe_ratio(caught, reviewed).alias("precision"),
         rates.safe_ratio(caught, F.coalesce("positives", F.lit(0))).alias("recall"),
     )
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's latest scores with the fraud probability that they stood for on the
+    validation split, so that scores of different models can be compared."""
+    steps = calibration_steps(common.scored_labels(spark, data_dir, splits=("valid",)))
+    return calibrate(latest_scores(common.model_score(spark, data_dir)), steps)

@@ -1,4 +1,5 @@
-"""Watching the data: what cleaning discards, and how far the feed has drifted."""
+"""Watching the data: what cleaning discards, how far the feed has drifted, and where
+card data may have been stolen."""
 
 from __future__ import annotations
 
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rarewatch.operators import cleaning
 from rarewatch.operators.drift import distribution_distance
-from rarewatch.operators.prepare import LABEL_COL, feature_columns, prepare_scoring_rows
+from rarewatch.operators.exposure import merchant_exposure
+from rarewatch.operators.prepare import LABEL_COL, cast_numeric, feature_columns, fill_features, prepare_scoring_rows
 from rarewatch.plans import common
 from rarewatch.sources.workspace import stored
 
@@ -32,3 +34,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_distance(trained_on, feed, features).select(
         "feature", F.col("reference_rows").alias("train_rows"), F.col("current_rows").alias("feed_rows"), "distance"
     )
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants where cards shopped before their first fraud, and how much more often
+    than elsewhere.  Reads four columns; repeated rows need no removal for this."""
+    raw = common.card_txn(spark, data_dir).select("card_id", "merchant_id", "Time", LABEL_COL)
+    return merchant_exposure(fill_features(cast_numeric(raw), ["Time"]))

@@ -605,3 +605,32 @@ CLEANING_REPORT_SQL = " UNION ALL ".join([*[_kinds(c, False) for c in _RAW_FEATU
 ALERT_ONCE_STREAM_SQL = f"""WITH RECURSIVE {_FEED_SCORED_CTE}
 SELECT txn_id, min(received_at) AS alerted_at, arg_min(p1, received_at) AS p1
 FROM feed_scored WHERE p1 >= threshold GROUP BY txn_id"""
+
+# The rising fit is, at each score, the highest of the least mean labels over all
+# stretches of scores around it.
+CALIBRATE_SCORES_SQL = f"""WITH {_SCORED_CTE},
+points AS (SELECT model_id, p1, count(*) AS n, sum(Class) AS frauds FROM ev WHERE split = 'valid' GROUP BY model_id, p1),
+summed AS (SELECT *, sum(n) OVER upto AS all_n, sum(frauds) OVER upto AS all_frauds FROM points
+           WINDOW upto AS (PARTITION BY model_id ORDER BY p1)),
+stretches AS (
+  SELECT a.model_id, a.p1 AS low, b.p1 AS high,
+         (b.all_frauds - a.all_frauds + a.frauds) / CAST(b.all_n - a.all_n + a.n AS DOUBLE) AS mean
+  FROM summed a JOIN summed b ON b.model_id = a.model_id AND b.p1 >= a.p1),
+least_means AS (SELECT model_id, high AS p1, min(mean) OVER (PARTITION BY model_id, low ORDER BY high DESC) AS mean FROM stretches),
+fitted AS (SELECT model_id, p1, max(mean) AS c FROM least_means GROUP BY model_id, p1),
+lowest AS (SELECT model_id, min(c) AS c FROM fitted GROUP BY model_id)
+SELECT s.model_id, s.txn_id, s.p1, coalesce(f.c, l.c) AS probability
+FROM scores s ASOF LEFT JOIN fitted f ON s.model_id = f.model_id AND s.p1 >= f.p1
+LEFT JOIN lowest l ON l.model_id = s.model_id"""
+
+COMPROMISED_MERCHANTS_SQL = f"""WITH {_PREPARED_CTE},
+first_fraud AS (SELECT card_id, min(Time) AS first_at FROM prepared WHERE Class = 1 GROUP BY card_id),
+counted AS (
+  SELECT DISTINCT p.merchant_id, p.card_id, f.first_at IS NOT NULL AS hit
+  FROM prepared p LEFT JOIN first_fraud f ON f.card_id = p.card_id
+  WHERE p.Class = 0 AND (f.first_at IS NULL OR p.Time < f.first_at)),
+overall AS (SELECT count(DISTINCT card_id) FILTER (WHERE hit) / CAST(count(DISTINCT card_id) AS DOUBLE) AS share FROM counted),
+merchants AS (SELECT merchant_id, count(*) AS cards, count(*) FILTER (WHERE hit) AS defrauded FROM counted GROUP BY merchant_id)
+SELECT merchant_id, cards, defrauded, defrauded / CAST(cards AS DOUBLE) AS share,
+       CASE WHEN o.share > 0 THEN defrauded / CAST(cards AS DOUBLE) / o.share END AS lift
+FROM merchants, overall o"""

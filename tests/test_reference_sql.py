@@ -38,6 +38,8 @@ CASES = {
     "metrics_by_merchant": (evaluation.metrics_by_merchant, ref.METRICS_BY_MERCHANT_SQL),
     "compare_model_auc": (evaluation.compare_model_auc, ref.COMPARE_MODEL_AUC_SQL),
     "review_capacity": (evaluation.review_capacity, ref.REVIEW_CAPACITY_SQL),
+    "calibrate_scores": (evaluation.calibrate_scores, ref.CALIBRATE_SCORES_SQL),
+    "compromised_merchants": (monitoring.compromised_merchants, ref.COMPROMISED_MERCHANTS_SQL),
     "cleaning_report": (monitoring.cleaning_report, ref.CLEANING_REPORT_SQL),
     "feature_drift": (monitoring.feature_drift, ref.FEATURE_DRIFT_SQL),
     "forest_feature_importance": (forests.forest_feature_importance, ref.FOREST_FEATURE_IMPORTANCE_SQL),
