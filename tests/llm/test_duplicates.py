@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -99,6 +100,12 @@ def test_lines_of_many_blocks_are_each_compared_once(spark):
     assert {(r["doc_id"] > 0, r["n_removed"], r["n_links"]) for r in found} == {(False, 0, 1199), (True, 1, 1199)}
 
 
+def test_short_and_long_lines_are_linked(spark):
+    words = [f"w{k}" for k in range(74)]
+    found = drop_repeated_lines(table(spark, [(k, " ".join(words[:n])) for k, n in enumerate([60, 64, 65, 74])])).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_links"]) for r in found} == {k: (int(k > 0), 3) for k in range(4)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id a", "id - 1 b").unionByName(spark.range(300, 310).selectExpr("id a", "299L b"))
     roots = {r["node"]: r["root"] for r in component_roots(links).collect()}
@@ -113,3 +120,13 @@ def test_similar_pairs_counts_exactly():
         for b in range(30):
             common = len(np.intersect1d(sets[a], sets[b]))
             assert linked[a, b] == (100 * common >= 50 * (len(sets[a]) + len(sets[b]) - common))
+
+
+def test_few_shared_words_take_little_memory():
+    shared = np.arange(10, dtype=np.uint64)
+    sets = [np.append(shared, np.uint64(100 + k)) for k in range(400)]
+    tracemalloc.start()
+    linked = similar_pairs(sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert linked.all() and peak < 13_000_000
