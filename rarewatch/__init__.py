@@ -1,7 +1,7 @@
 """rarewatch: rare-event (card fraud) modelling on Spark DataFrames.
 
 The package cleans labelled transactions, splits them reproducibly, trains a
-class-balanced random forest with ``pyspark.ml``, picks a decision threshold on
+class-balanced random forest, picks a decision threshold on
 validation data, scores new rows (in batch or as a stream) and reports
 confusion counts, ROC and precision-recall measures and feature importance as
 DataFrames.
