@@ -46,3 +46,24 @@ def test_nodes_count_the_rows_that_reach_them(spark, weighted, monkeypatch, grou
     assert leaves.exceptAll(reached).isEmpty() and reached.exceptAll(leaves).isEmpty()
     scored = np.array(fraud_probability(model, weighted).select("Class", "q").collect())
     assert scored[scored[:, 0] == 1, 1].mean() > 0.7 > 0.3 > scored[scored[:, 0] == 0, 1].mean()
+
+
+def test_rows_are_looked_at_only_above_their_end():
+    """Upper nodes often cut off a few rows at a time; those must not cost time further down."""
+    looked = []
+
+    class Column(np.ndarray):
+        def take(self, rows):
+            looked.append(rows.size)
+            return np.asarray(self).take(rows)
+
+    top, depth, at = growth.Top(1), 10, 0
+    top.counts[0] = np.array([1000, 24])
+    for level in range(depth):
+        at = top.split(at, 0, level, 1.0, np.array([1, 0]))[1]
+    bins = np.repeat(np.arange(depth + 1), [100] * depth + [24])
+    cells = [(2 * bins).view(Column)]
+    ends = dict(growth.reached(top.steps(), 0, cells, np.arange(1024)))
+    assert sorted(rows.size for rows in ends.values()) == [24] + [100] * depth
+    assert all(np.unique(bins[rows]).size == 1 for rows in ends.values())
+    assert sum(looked) == sum(1024 - 100 * level for level in range(depth))
