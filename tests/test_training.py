@@ -125,3 +125,11 @@ def test_tuned_recall_at_larger_scale(spark):
     sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rules = {r["rule"]: r for r in training.trained_decision_report(spark, sf01).collect()}
     assert rules["predict_tuned"]["recall"] >= 0.6
+
+
+def test_early_stopping_report_prepares_validation_rows_only(spark, sf001, monkeypatch):
+    params = trainer.ForestParams(n_trees=3, max_depth=4, early_stopping=True)
+    monkeypatch.setattr(training, "prepared_table", lambda *_: pytest.fail("all rows were prepared again"))
+    report = training.train_with_early_stopping(spark, sf001, params).collect()
+    rows = training.common.prepared_split(spark, sf001).where("split = 'valid' and Class in (0, 1)").count()
+    assert sorted((r["k"], r["rows"]) for r in report) == [(k, rows) for k in (1, 2, 3)]
