@@ -67,3 +67,23 @@ def test_rows_are_looked_at_only_above_their_end():
     assert sorted(rows.size for rows in ends.values()) == [24] + [100] * depth
     assert all(np.unique(bins[rows]).size == 1 for rows in ends.values())
     assert sum(looked) == sum(1024 - 100 * level for level in range(depth))
+
+
+def test_finished_nodes_take_their_rows_no_further(monkeypatch):
+    """Most rows of a branch soon stand in nodes of one class, which need no more work."""
+    followed = []
+    grow = growth.grow_small
+
+    def watched(plan, rng, roots, parts, labels):
+        followed.extend(label.size for label in labels)
+        return grow(plan, rng, roots, parts, labels)
+
+    monkeypatch.setattr(growth, "SMALL_ROWS", 100)
+    monkeypatch.setattr(growth, "grow_small", watched)
+    value = np.repeat(np.arange(3, dtype=np.uint8), [5000, 5000, 50])
+    label = ((value == 2) & (np.arange(value.size) % 2 == 0)).astype(np.uint8)
+    plan = growth.Growth(["x"], [np.array([0.5, 1.5])], np.ones(2), 1, 5, 1, 1.0, 42)
+    nodes = growth.grow_branch(plan, 0, 0, value[:, None], label).to_pylist()
+    assert followed == [50]
+    leaves = sorted((n["n_normal"], n["n_fraud"]) for n in nodes if n["left_child"] < 0)
+    assert leaves == [(25, 25), (10000, 0)]
