@@ -55,3 +55,10 @@ def test_format_metric(spark):
     df = spark.createDataFrame([(0.0078125,), (0.8617886,), (None,), (-1.5,), (1.0,)], "x double")
     got = [r[0] for r in df.select(rates.format_metric(F.col("x"))).collect()]
     assert got == ["0.007812", "0.861789", "NA", "-1.500000", "1.000000"]
+
+
+def test_values_are_looked_at_once(spark):
+    """Spark repeats the work of an expression wherever a filter or projection mentions it again."""
+    assert str(parse_label(F.col("v"))).lower().count("as int") == 1
+    assert str(parse_label(F.col("v"))).lower().count("as double") == 1
+    assert str(finite_or_zero(F.col("some_value"))).count("some_value") == 2
